@@ -13,7 +13,7 @@ from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import materialize
 from mirrorline.sources import sinks
 from mirrorline.sources.landing import land_sources
-from mirrorline.sources.tables import Tables, table_path
+from mirrorline.sources.tables import Tables
 
 SUMMARY_DDL = "table_name string, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
 
@@ -34,9 +34,9 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
 
     The current state is the folder of the latest successful run in the run log
     under ``root`` (``initial_target`` before the first run).  The sources are
-    landed once into the run folder; all six next states are computed,
-    checkpointed and validated, then written to the run folder, and the run is
-    logged.  A failed run is logged with its error and changes nothing.
+    landed once into the run folder; the shared intermediates (dedup winners
+    and the three mirrors) are checkpointed, all six next states are validated,
+    then written to the run folder, and the run is logged.  A failed run is logged with its error and changes nothing.
     """
     started = datetime.now(timezone.utc)
     current, run_id, _ = sinks.current_state(spark, root, initial_target)
@@ -51,11 +51,10 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
         plan.__dict__["users_mirror"] = materialize(plan.users_mirror)
         plan.__dict__["controllers_mirror"] = materialize(plan.controllers_mirror)
         plan.__dict__["assignments_mirror"] = materialize(plan.assignments_mirror)
-        states = {name: materialize(df) for name, df in plan.next_states().items()}
+        states = plan.next_states()
         plan.validate(states)
         sinks.write_run(states, out)
-        written = {name: spark.read.parquet(table_path(out, name)) for name in states}
-        summary = materialize(plan.summary(written))
+        summary = materialize(plan.summary())
     except ValidationError as err:
         sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), False, str(err), None,
                          snapshot_id)

@@ -162,24 +162,43 @@ class SyncPlan:
     def violations(self, states: dict[str, DataFrame] | None = None) -> DataFrame:
         return state_violations(self.tables.spark, states or self.next_states(), self.specs())
 
-    def summary(self, states: dict[str, DataFrame] | None = None) -> DataFrame:
-        """``(table_name, inserted, updated, deleted, rows_after)`` relative to the current tables."""
-        states = states or self.next_states()
-        parts = []
-        for name in TABLE_ORDER:
-            key = TARGETS[name].key[0]
-            joined = merge.align(states[name].select(key), self.tables[name].select(key), key)
-            parts.append(joined.agg(
-                F.count_if(F.col(merge.SRC) & ~F.col(merge.TGT)).alias("inserted"),
-                F.count_if(F.col(merge.SRC) & F.col(merge.TGT)).alias("updated"),
-                F.count_if(~F.col(merge.SRC) & F.col(merge.TGT)).alias("deleted"),
-                F.count_if(F.col(merge.SRC)).alias("rows_after"),
-            ).select(F.lit(name).alias("table_name"), *[F.col(c).cast("bigint") for c in
-                                                          ("inserted", "updated", "deleted", "rows_after")]))
+    def summary(self) -> DataFrame:
+        """``(table_name, inserted, updated, deleted, rows_after)`` relative to the current tables.
+
+        Users, controllers and assignments are counted from the ``action`` of
+        their mirror (one pass each); companies are unchanged; identities and
+        second factors only lose the rows of removed users.
+        """
+        def by_action(name: str, mirrored: DataFrame) -> DataFrame:
+            return mirrored.agg(
+                F.count_if(F.col("action") == "insert").alias("inserted"),
+                F.count_if(F.col("action") == "update").alias("updated"),
+                F.count_if(F.col("action") == "delete").alias("deleted"),
+                F.count_if(F.col("action") != "delete").alias("rows_after"),
+            ).select(F.lit(name).alias("table_name"), "*")
+
+        def only_deletes(name: str, fk: str, applies: bool = True) -> DataFrame:
+            current = self.tables[name].select(fk)
+            if applies:
+                marks = self.removed_users.select(F.col("UserId").alias("_gone"))
+                current = current.join(marks, F.col(fk) == F.col("_gone"), "left")
+                gone = F.col("_gone").isNotNull()
+            else:
+                gone = F.lit(False)
+            return current.agg(F.lit(0).alias("inserted"), F.lit(0).alias("updated"),
+                               F.count_if(gone).alias("deleted"), F.count_if(~gone).alias("rows_after")
+                               ).select(F.lit(name).alias("table_name"), "*")
+
+        parts = [by_action("tgt_user", self.users_mirror),
+                 only_deletes("tgt_company", "ManagerId", self.company_policy == "cascade"),
+                 by_action("tgt_controller", self.controllers_mirror),
+                 by_action("tgt_assignment", self.assignments_mirror),
+                 only_deletes("tgt_identity", "UserId"), only_deletes("tgt_mfa_factor", "UserId")]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out.select("table_name", *[F.col(c).cast("bigint").alias(c) for c in
+                                          ("inserted", "updated", "deleted", "rows_after")])
 
     def check_not_empty(self) -> None:
         """Refuse a snapshot with no usable users, controllers or assignments."""
