@@ -616,3 +616,30 @@ def reachable_controllers(spark, folder):
     t = _t(spark, folder)
     return views.reachable_controllers(t["src_user"], t["src_controller"], t["src_assignment"])
 
+
+
+# --- reports of our own ------------------------------------------------------
+
+def controller_company_changes(spark, folder):
+    """Controllers whose company reference the next sync changes (NULL compared as a value)."""
+    t = _t(spark, folder)
+    nxt = merge.next_state(_plan(spark, folder).controllers_mirror).select(
+        "UnitId", F.col("CompanyId").alias("new_company_id"))
+    cur = t["tgt_controller"].select("UnitId", F.col("CompanyId").alias("previous_company_id"))
+    j = nxt.join(cur, "UnitId")
+    return j.where(~F.col("previous_company_id").eqNullSafe(F.col("new_company_id"))).select(
+        "UnitId", "previous_company_id", "new_company_id")
+
+
+def sync_dry_run(spark, folder, now: datetime | None = None):
+    """What a sync would do, without writing: change counts and broken constraints per table.
+
+    ``violations`` sums the NOT NULL, length, key and reference violations of
+    the table's next state; any non-zero value means the run would fail.
+    """
+    plan = _plan(spark, folder, now)
+    v = plan.violations().select(F.split("constraint_name", r"\.").getItem(0).alias("table_name"), "violations")
+    per_table = v.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
+    return plan.summary().join(per_table, "table_name", "left").select(
+        "table_name", "inserted", "updated", "deleted", "rows_after",
+        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))

@@ -55,7 +55,10 @@ def reachable_controllers(src_user: DataFrame, src_controller: DataFrame, src_as
     (orphans dropped, newest row per pair).  No target state is needed.
     """
     winners = users.dedup_by_email(src_user, ["UserId", "Email", "UserName", "Name", "Activated"])
-    kept = assignments.kept_rows(src_assignment, winners, src_controller)
+    # Joining the newest row per pair to the *active* winners and *active*
+    # controllers also applies the orphan rule (an active winner is a winner, an
+    # active controller exists), so two joins do the work of four.
+    kept = assignments.newest_per_pair(src_assignment)
     active_users = winners.where(to_flag(winners, "Activated", lenient=True)).select(
         F.col("UserId").alias("_uid"), users.display_name().alias("UserName"), F.col("Email").alias("UserEmail"))
     active_units = src_controller.where(to_flag(src_controller, "Activated", lenient=True)).select(

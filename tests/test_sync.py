@@ -205,3 +205,16 @@ def test_sync_status(spark, scratch):
     log2 = log.unionByName(spark.createDataFrame([(4, t[4], t[4], True, None)], log.schema))
     r2 = sync_status(log2).first()
     assert (r2.successes, r2.last_error, r2.running) == (2, None, False)
+
+
+def test_dry_run_agrees_with_the_run(spark, scratch):
+    folder = small_world(spark, os.path.join(scratch, "in"))
+    dry = {r.table_name: r for r in jobs.sync_dry_run(spark, folder).collect()}
+    rec = run_sync(spark, folder, os.path.join(scratch, "t"), folder, NOW)
+    assert rec.ok and all(r.violations == 0 for r in dry.values())
+    for r in rec.summary.collect():
+        d = dry[r.table_name]
+        assert (d.inserted, d.updated, d.deleted, d.rows_after) == (r.inserted, r.updated, r.deleted, r.rows_after)
+    bad = small_world(spark, os.path.join(scratch, "bad"),
+                      src_user=rows(USER_DEFAULTS, [dict(UserId=1, Email="a@e.com", PasswordHash=None)]))
+    assert {r.table_name: r.violations for r in jobs.sync_dry_run(spark, bad).collect()}["tgt_user"] == 1
