@@ -518,7 +518,7 @@ def sync_run_counts(spark, folder):
     distinct_a = distinct_rows(t["src_assignment"])
     orphan_free = integrity.keep_referenced(
         integrity.keep_referenced(distinct_a, "UnitId", t["src_controller"].select("UnitId"), "UnitId"),
-        "UserId", plan.winners.select("UserId"), "UserId")
+        "UserId", plan.winner_ids, "UserId")
 
     def one(name, df, expr):
         return df.agg(expr.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
@@ -530,7 +530,7 @@ def sync_run_counts(spark, folder):
     r = plan.controllers_resolved
     parts = [
         one("users_read", t["src_user"], n), one("users_candidates", cands, n),
-        one("users_winners", plan.winners, n),
+        one("users_winners", plan.winner_ids, n),
         one("users_inserted", plan.users_mirror, act("insert")),
         one("users_updated", plan.users_mirror, act("update")),
         one("users_deleted", plan.users_mirror, act("delete")),

@@ -48,6 +48,9 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
         plan.check_not_empty()
         # Shared intermediates are computed once and their lineage cut.
         plan.__dict__["winners"] = materialize(plan.winners)
+        plan.__dict__["winner_ids"] = plan.winners.select("UserId")
+        plan.__dict__["removed_users"] = materialize(plan.removed_users)
+        plan.__dict__["removed_units"] = materialize(plan.removed_units)
         plan.__dict__["users_mirror"] = materialize(plan.users_mirror)
         plan.__dict__["controllers_mirror"] = materialize(plan.controllers_mirror)
         plan.__dict__["assignments_mirror"] = materialize(plan.assignments_mirror)

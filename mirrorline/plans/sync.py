@@ -57,13 +57,24 @@ class SyncPlan:
     def winners(self) -> DataFrame:
         return users.dedup_by_email(self.tables["src_user"])
 
+    @cached_property
+    def winner_ids(self) -> DataFrame:
+        """Ids of the winners only; a narrow aggregate when the full winners are not needed."""
+        return users.dedup_by_email(self.tables["src_user"], ["UserId"]).select("UserId")
+
     @cached_property
     def users_mirror(self) -> DataFrame:
         return users.mirror_users(self.winners, self.tables["tgt_user"], self.now, touch=self.touch)
 
     @cached_property
     def removed_users(self) -> DataFrame:
-        return self.users_mirror.where(F.col("action") == "delete").select("UserId")
+        """Target users that are no winner: the run deletes them."""
+        return self.tables["tgt_user"].select("UserId").join(self.winner_ids, "UserId", "left_anti")
+
+    @cached_property
+    def removed_user_keys(self) -> DataFrame:
+        """``removed_users``, broadcast to the cascades when its size is proven small."""
+        return integrity.bounded_broadcast(self.removed_users)
 
     # companies -----------------------------------------------------------
     @cached_property
@@ -82,7 +93,7 @@ class SyncPlan:
     @cached_property
     def controllers_resolved(self) -> DataFrame:
         return controllers.resolved_references(self.tables["src_controller"], self.tables["src_user"],
-                                               self.winners, self.companies_next)
+                                               self.winner_ids, self.companies_next)
 
     @cached_property
     def controllers_mirror(self) -> DataFrame:
@@ -91,12 +102,26 @@ class SyncPlan:
 
     @cached_property
     def removed_units(self) -> DataFrame:
-        return self.controllers_mirror.where(F.col("action") == "delete").select("UnitId")
+        """Target controllers missing from the source: the run deletes them."""
+        return self.tables["tgt_controller"].select("UnitId").join(
+            self.tables["src_controller"].select("UnitId"), "UnitId", "left_anti")
 
     # assignments ---------------------------------------------------------
     @cached_property
     def assignments_kept(self) -> DataFrame:
-        return assignments.kept_rows(self.tables["src_assignment"], self.winners, self.tables["src_controller"])
+        return assignments.kept_rows(self.tables["src_assignment"], self.winner_ids, self.tables["src_controller"])
+
+    @cached_property
+    def assignments_cascaded(self) -> DataFrame:
+        """Ids of target assignments that go with a user or controller this run removes.
+
+        The removed-key sets are broadcast when their size is proven small, so
+        the large assignment table is only scanned here, not shuffled.
+        """
+        tgt = self.tables["tgt_assignment"].select("Id", "UserId", "UnitId")
+        by_user = integrity.cascaded(tgt, "UserId", self.removed_user_keys, "UserId")
+        by_unit = integrity.cascaded(tgt, "UnitId", integrity.bounded_broadcast(self.removed_units), "UnitId")
+        return by_user.select("Id").unionByName(by_unit.select("Id")).distinct()
 
     @cached_property
     def assignments_mirror(self) -> DataFrame:
@@ -104,17 +129,15 @@ class SyncPlan:
 
         A target row whose user or unit this run removes goes with the cascade,
         so a kept row with the same id is created afresh (new ``CreatedAt``).
+        The cascade victims are flagged on the target before the one full outer
+        join by id, so the large table is shuffled once.
         """
         tgt = self.tables["tgt_assignment"].select(*ASSIGNMENT.columns)
-        gone_user = self.removed_users.select(F.col("UserId").alias("_gu")).withColumn("_cu", F.lit(True))
-        gone_unit = self.removed_units.select(F.col("UnitId").alias("_gn")).withColumn("_cn", F.lit(True))
-        flagged = (tgt.join(gone_user, F.col("UserId") == F.col("_gu"), "left")
-                   .join(gone_unit, F.col("UnitId") == F.col("_gn"), "left")
-                   .withColumn("_alive", ~(F.coalesce("_cu", F.lit(False)) | F.coalesce("_cn", F.lit(False))))
-                   .drop("_gu", "_cu", "_gn", "_cn"))
+        victims = self.assignments_cascaded.select(F.col("Id").alias("_vid"), F.lit(True).alias("_victim"))
+        flagged = tgt.join(victims, F.col("Id") == F.col("_vid"), "left").drop("_vid")
         rows = assignments.sync_rows(self.assignments_kept, self.now)
         joined = merge.align(rows, flagged, "Id")
-        survived = F.col(merge.SRC) & F.col(merge.TGT) & F.col("t__alive")
+        survived = F.col(merge.SRC) & F.col(merge.TGT) & ~F.coalesce(F.col("t__victim"), F.lit(False))
         cols = []
         for c in ASSIGNMENT.columns:
             if c == "Id":
@@ -128,14 +151,14 @@ class SyncPlan:
     # children of users ---------------------------------------------------
     def _cascade(self, name: str) -> DataFrame:
         t = self.tables[name].select(*TARGETS[name].columns)
-        return integrity.cascade_delete(t, "UserId", self.removed_users, "UserId")
+        return integrity.cascade_delete(t, "UserId", self.removed_user_keys, "UserId")
 
     def cascaded_children(self) -> DataFrame:
         """``(child_table, child_id, UserId)`` for every child row of a removed user."""
         parts = []
         for name in ("tgt_assignment", "tgt_identity", "tgt_mfa_factor"):
             t = self.tables[name]
-            gone = integrity.cascaded(t, "UserId", self.removed_users, "UserId")
+            gone = integrity.cascaded(t, "UserId", self.removed_user_keys, "UserId")
             parts.append(gone.select(F.lit(name).alias("child_table"), F.col("Id").cast("string").alias("child_id"),
                                      F.col("UserId")))
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
