@@ -42,21 +42,28 @@ def land_sources(spark: SparkSession, folder: str, run_folder: str | None = None
     """Read the three extracts; optionally write the landed copies and the set-aside rows.
 
     Returns ``(counts, frames)``: per-table counts and the landed frames (read
-    back from ``run_folder`` when one is given).
+    back from ``run_folder`` when one is given).  With a run folder the counts
+    come from the source and the written copy (two column-free scans), so no
+    extra shuffle is spent on counting.
     """
     frames = {}
     counts = []
     for name, schema in SOURCES.items():
         df = read_declared(spark, folder, name, schema)
         key = schema.fields[0].name
-        counts.append(landing_counts(df, key).select(F.lit(name).alias("table_name"), "*"))
         if run_folder:
             landed(df, key).write.mode("overwrite").parquet(table_path(run_folder, name))
             if side_folder:
                 set_aside(df, key).write.mode("overwrite").parquet(os.path.join(side_folder, name))
             frames[name] = spark.read.parquet(table_path(run_folder, name))
+            both = (df.select(F.lit(True).alias("_read"))
+                    .unionByName(frames[name].select(F.lit(False).alias("_read"))))
+            counts.append(both.agg(F.count_if(F.col("_read")).cast("bigint").alias("rows_read"),
+                                   F.count_if(~F.col("_read")).cast("bigint").alias("rows_landed"))
+                          .select(F.lit(name).alias("table_name"), "*"))
         else:
             frames[name] = landed(df, key)
+            counts.append(landing_counts(df, key).select(F.lit(name).alias("table_name"), "*"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -20,6 +20,9 @@ from mirrorline.plans import users
 from mirrorline.spec import SRC_USER
 
 WINNER_COLUMNS = ["UserId", "Email"]
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def winners_stream(src_stream: DataFrame) -> DataFrame:
@@ -28,7 +31,14 @@ def winners_stream(src_stream: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, source_folder: str, out_folder: str, checkpoint: str,
           file_glob: str = "src_user*.parquet", available_now: bool = True, max_files: int | None = None):
-    """Stream user files from ``source_folder`` and keep the winners in ``out_folder``."""
+    """Stream user files from ``source_folder`` and keep the winners in ``out_folder``.
+
+    The state holds one row per email key, so it grows with the number of
+    distinct addresses; the RocksDB state store keeps it off the JVM heap.  The
+    provider is fixed when a checkpoint is first created.
+    """
+    if not os.path.exists(checkpoint) and spark.conf.get(STATE_STORE_CONF, None) in (None, "", DEFAULT_STORE):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
     reader = spark.readStream.schema(SRC_USER).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

@@ -218,3 +218,33 @@ def test_dry_run_agrees_with_the_run(spark, scratch):
     bad = small_world(spark, os.path.join(scratch, "bad"),
                       src_user=rows(USER_DEFAULTS, [dict(UserId=1, Email="a@e.com", PasswordHash=None)]))
     assert {r.table_name: r.violations for r in jobs.sync_dry_run(spark, bad).collect()}["tgt_user"] == 1
+
+
+def test_change_set_json_round_trips_to_the_next_states(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    changes = jobs.write_change_set(spark, folder)
+    for name, job, key in (("tgt_user", jobs.sync_users, "UserId"), ("tgt_controller", jobs.sync_controllers,
+                                                                      "UnitId"),
+                           ("tgt_assignment", jobs.sync_assignments, "Id")):
+        schema = TARGETS[name].schema
+        staged = (changes.where((F.col("table_name") == name) & (F.col("action") != "delete"))
+                  .select(F.from_json("row_values", schema).alias("r")).select("r.*"))
+        expected = job(spark, folder)
+        assert staged.exceptAll(expected).isEmpty() and expected.exceptAll(staged).isEmpty(), name
+        deletes = changes.where((F.col("table_name") == name) & (F.col("action") == "delete"))
+        assert deletes.where(F.col("row_values").isNotNull()).isEmpty()
+        current = spark.read.parquet(table_path(folder, name)).select(key)
+        gone = current.join(expected.select(key), key, "left_anti").count()
+        assert deletes.count() == gone
+
+
+def test_run_counts_laws(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    m = {r.metric: r.value for r in jobs.sync_run_counts(spark, folder).collect()}
+    assert m["users_winners"] == m["users_inserted"] + m["users_updated"]
+    assert m["assignments_read"] == m["assignments_orphaned"] + m["assignments_duplicate"] + m["assignments_kept"]
+    assert m["controllers_read"] == m["controllers_inserted"] + m["controllers_updated"]
+    summary = {r.table_name: r for r in jobs.sync_dry_run(spark, folder).collect()}
+    assert summary["tgt_user"].rows_after == m["users_winners"]
+    assert summary["tgt_assignment"].rows_after == m["assignments_kept"]
+    assert summary["tgt_controller"].deleted == m["controllers_deleted"]
