@@ -224,12 +224,15 @@ class SyncPlan:
                                           ("inserted", "updated", "deleted", "rows_after")])
 
     def check_not_empty(self) -> None:
-        """Refuse a snapshot with no usable users, controllers or assignments."""
+        """Refuse a snapshot with no usable users, controllers or assignments (one small job)."""
         if self.allow_empty:
             return
-        empty = [name for name, df in (("src_user", users.sync_candidates(self.tables["src_user"])),
-                                       ("src_controller", self.tables["src_controller"]),
-                                       ("src_assignment", self.tables["src_assignment"])) if df.isEmpty()]
+        probes = [df.limit(1).select(F.lit(name).alias("table_name")) for name, df in (
+            ("src_user", users.sync_candidates(self.tables["src_user"])),
+            ("src_controller", self.tables["src_controller"]),
+            ("src_assignment", self.tables["src_assignment"]))]
+        present = {r[0] for r in probes[0].unionByName(probes[1]).unionByName(probes[2]).collect()}
+        empty = [n for n in ("src_user", "src_controller", "src_assignment") if n not in present]
         if empty:
             raise EmptySnapshotError("empty snapshot for " + ", ".join(empty) + "; pass allow_empty=True")
 

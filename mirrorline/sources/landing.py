@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,22 @@ def landed(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).dropDuplicates()
 
 
+def copies(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with ``_n`` = how many times it was read (one shuffle)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def set_aside_from(grouped: DataFrame, key: str) -> DataFrame:
+    """Keyless rows, and every extra copy of a repeated row, from :func:`copies`."""
+    extra = F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - F.lit(1))
+    aside = grouped.withColumn("_extra", extra.cast("int")).where(F.col("_extra") > 0)
+    return aside.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_extra")))).drop("_n", "_extra",
+                                                                                             "_copy")
+
+
 def set_aside(df: DataFrame, key: str) -> DataFrame:
     """Keyless rows, and every extra copy of a repeated row."""
-    keyless = df.where(F.col(key).isNull())
-    counted = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    extra = counted.where(F.col("_n") > 1).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int")))).drop("_n", "_copy")
-    return keyless.unionByName(extra)
+    return set_aside_from(copies(df), key)
 
 
 def land_sources(spark: SparkSession, folder: str, run_folder: str | None = None,
@@ -52,9 +62,14 @@ def land_sources(spark: SparkSession, folder: str, run_folder: str | None = None
         df = read_declared(spark, folder, name, schema)
         key = schema.fields[0].name
         if run_folder:
-            landed(df, key).write.mode("overwrite").parquet(table_path(run_folder, name))
+            # One shuffle per table: group identical rows once, then write the
+            # landed copy and the set-aside rows from the same grouped frame.
+            grouped = copies(df).persist(StorageLevel.MEMORY_AND_DISK)
+            grouped.where(F.col(key).isNotNull()).drop("_n").write.mode("overwrite").parquet(
+                table_path(run_folder, name))
             if side_folder:
-                set_aside(df, key).write.mode("overwrite").parquet(os.path.join(side_folder, name))
+                set_aside_from(grouped, key).write.mode("overwrite").parquet(os.path.join(side_folder, name))
+            grouped.unpersist()
             frames[name] = spark.read.parquet(table_path(run_folder, name))
             both = (df.select(F.lit(True).alias("_read"))
                     .unionByName(frames[name].select(F.lit(False).alias("_read"))))
