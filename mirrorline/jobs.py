@@ -310,10 +310,12 @@ def owner_changes(spark, folder):
 def owner_set_null(spark, folder, now: datetime | None = None):
     """Controllers whose owner a user sync removes: owner nulled and re-stamped."""
     plan = _plan(spark, folder, now)
-    hit = integrity.cascaded(plan.tables["tgt_controller"], "OwnerId", plan.removed_users, "UserId")
-    return hit.select("UnitId", F.col("OwnerId").alias("previous_owner_id"),
-                      F.lit(None).cast("bigint").alias("OwnerId"),
-                      F.lit(plan.now).cast("timestamp").alias("DateLastUpdated"))
+    current = plan.tables["tgt_controller"].select("UnitId", "OwnerId", "DateLastUpdated").withColumn(
+        "previous_owner_id", F.col("OwnerId"))
+    nulled = integrity.set_null_on_delete(current, "OwnerId", plan.removed_user_keys, "UserId",
+                                          stamp="DateLastUpdated", now=plan.now_col, changed_as="_changed")
+    return nulled.where("_changed").select("UnitId", "previous_owner_id", F.col("OwnerId").cast("bigint"),
+                                           "DateLastUpdated")
 
 
 # --- assignments ------------------------------------------------------------

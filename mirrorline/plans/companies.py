@@ -51,7 +51,7 @@ def add_manual(companies: DataFrame, manual: DataFrame) -> tuple[DataFrame, Data
     keyed = top_per_key(keyed, ["CompanyId"], [F.col("CompanyName"), F.col("CreatedAt"), F.col("Email")],
                         [c for c in COMPANY.columns if c != "CompanyId"], largest=False).select(*COMPANY.columns)
     keyed_new = keyed.join(companies.select("CompanyId"), "CompanyId", "left_anti")
-    with_keyed = companies.select(*COMPANY.columns).unionByName(keyed_new)
+    with_keyed = merge.insert_if_absent(companies.select(*COMPANY.columns), keyed, "CompanyId")
     unkeyed = rows.where(F.col("CompanyId").isNull()).drop("CompanyId")
     order = [F.col("CompanyName").asc_nulls_last(), F.col("CreatedAt").asc_nulls_last(),
              F.col("Email").asc_nulls_last(), F.col("JwCode").asc_nulls_last(), F.col("Phone").asc_nulls_last()]

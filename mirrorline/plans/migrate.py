@@ -29,6 +29,7 @@ class StepResult:
     ok: bool
     rows_written: int
     error: str | None = None
+    detail: dict | None = None
 
 
 def user_rows(src_user: DataFrame) -> DataFrame:
@@ -131,6 +132,14 @@ def migrate_all(spark: SparkSession, tables, out_folder: str, now: datetime) ->
             results.append(StepResult(step, position, True, 0))
             continue
         rows, _ = build()
+        detail = None
+        if step == "companies":
+            _, added = company_rows(tables["src_user"], tables["manual_company"])
+            counts = (tables["manual_company"].select(F.lit(True).alias("_a"))
+                      .unionByName(added.select(F.lit(False).alias("_a")))
+                      .agg(F.count_if("_a").alias("attempted"), F.count_if(~F.col("_a")).alias("inserted")).first())
+            # Hand-kept rows that lose to an existing id are attempted but not inserted.
+            detail = {"manual_attempted": counts["attempted"], "manual_inserted": counts["inserted"]}
         try:
             if step == "users":
                 _check(user_violations(rows), step)
@@ -144,7 +153,8 @@ def migrate_all(spark: SparkSession, tables, out_folder: str, now: datetime) ->
             results.append(StepResult(step, position, False, 0, str(err)))
             break
         count = sinks.replace_table(spark, rows.select(*spec.columns), out_folder, target)
-        results.append(StepResult(step, position, True, count))
+        results.append(StepResult(step, position, True, count, detail=detail))
+    sinks.write_next_ids(next_ids(written("tgt_company"), written("tgt_assignment")), out_folder)
     return results
 
 

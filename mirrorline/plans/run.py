@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorline.operators.validate import ValidationError
+from mirrorline.plans.migrate import next_ids
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import materialize
 from mirrorline.sources import sinks
@@ -57,6 +58,7 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
         states = plan.next_states()
         plan.validate(states)
         sinks.write_run(states, out)
+        sinks.write_next_ids(next_ids(states["tgt_company"], states["tgt_assignment"]), out)
         summary = materialize(plan.summary())
     except ValidationError as err:
         sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), False, str(err), None,

@@ -29,6 +29,28 @@ def replace_table(spark: SparkSession, df: DataFrame, folder: str, name: str) ->
     return spark.read.parquet(path).count()
 
 
+def append_load(spark: SparkSession, df: DataFrame, folder: str, name: str, now: datetime | None = None) -> int:
+    """Plain insert into table ``name`` of ``folder``: defaults, checks, then append.
+
+    Any NULL in a required column, over-long value or key clash with the rows
+    already in the table aborts the load before anything is written.
+    """
+    from mirrorline.operators.columns import apply_defaults
+    from mirrorline.operators.validate import raise_if_violated, state_violations
+
+    spec = TARGETS[name]
+    rows = apply_defaults(df, spec, now)
+    path = table_path(folder, name)
+    try:
+        current = spark.read.schema(spec.schema).parquet(path)
+    except Exception:
+        current = spark.createDataFrame([], spec.schema)
+    checks = state_violations(spark, {name: current.unionByName(rows)}, {name: spec}, check_references=False)
+    raise_if_violated(checks, f"load into {name}")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def reset_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """Create the six target tables empty, with their declared schemas, in ``folder``."""
     paths = {}
@@ -45,6 +67,11 @@ def write_run(states: dict[str, DataFrame], folder: str) -> None:
         df.select(*TARGETS[name].columns).write.mode("overwrite").parquet(table_path(folder, name))
 
 
+def write_next_ids(next_ids: DataFrame, folder: str) -> None:
+    """Record the next free id of the counter-fed tables beside the tables of a run."""
+    next_ids.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "next_ids"))
+
+
 def write_changes(changes: DataFrame, path: str) -> None:
     """Stage a change set as Parquet for a loader that applies it set-wise."""
     changes.write.mode("overwrite").parquet(path)

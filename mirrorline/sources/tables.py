@@ -105,3 +105,31 @@ class Tables:
         out = Tables(self.spark, self.folder, self.target_folder, dict(self._frames))
         out._frames.update(frames)
         return out
+
+
+def snapshot_scan(spark: SparkSession, source: str | dict, columns: list[str] | None = None,
+                  where=None, name: str | None = None) -> DataFrame:
+    """Read a whole source table: a Parquet path, or a JDBC source given as a dict.
+
+    A JDBC source is ``{"url", "table", "properties"}`` plus optional
+    ``partition_column``, ``lower_bound``, ``upper_bound`` and
+    ``num_partitions``, so the read is split into parallel range queries on a
+    numeric key instead of one connection reading everything.  The column list
+    and predicate are pushed to the source.
+    """
+    use_utc(spark)
+    if isinstance(source, dict):
+        props = dict(source.get("properties", {}))
+        if source.get("partition_column"):
+            df = spark.read.jdbc(source["url"], source["table"], column=source["partition_column"],
+                                 lowerBound=source["lower_bound"], upperBound=source["upper_bound"],
+                                 numPartitions=source.get("num_partitions", 8), properties=props)
+        else:
+            df = spark.read.jdbc(source["url"], source["table"], properties=props)
+    else:
+        df = spark.read.parquet(source)
+    if name in DECLARED:
+        df = conform(df, DECLARED[name], name)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns) if columns else df

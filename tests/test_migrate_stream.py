@@ -56,6 +56,8 @@ def test_migrate_all_loads_in_order(spark, scratch):
     folder = world(spark, os.path.join(scratch, "in"))
     out = os.path.join(scratch, "out")
     steps = migrate.migrate_all(spark, Tables(spark, folder), out, NOW)
+    assert steps[2].detail == {"manual_attempted": 0, "manual_inserted": 0}
+    assert spark.read.parquet(os.path.join(out, "next_ids")).count() == 2
     assert [(s.step, s.ok, s.rows_written) for s in steps] == [
         ("reset", True, 0), ("users", True, 2), ("companies", True, 1), ("controllers", True, 1),
         ("assignments", True, 1)]
@@ -139,3 +141,32 @@ def test_continuous_sync_replay_and_restart(spark, data_dir, scratch):
     assert first == batch and set(first) == set(TABLE_ORDER)
     log = spark.read.parquet(os.path.join(root, "sync_run"))
     assert log.count() == 1 and log.first().ok
+
+
+def test_apply_defaults_fills_only_omitted_columns(spark):
+    from mirrorline.operators.columns import apply_defaults
+    from mirrorline.spec import ASSIGNMENT
+    df = spark.createDataFrame([(1, 2, 3, None)], "Id bigint, UserId bigint, UnitId bigint, SendSmsAlarm boolean")
+    r = apply_defaults(df, ASSIGNMENT, NOW).first()
+    assert r.Permission == 50 and r.SendSmsAlarm is None and r.SendEmailAlarm is False
+    assert r.CreatedAt == NOW.replace(tzinfo=None) and r.UpdatedAt == NOW.replace(tzinfo=None)
+
+
+def test_append_load_aborts_on_key_clash(spark, scratch):
+    import pytest
+    from mirrorline.operators.validate import ValidationError
+    from mirrorline.sources.sinks import append_load, reset_tables
+    reset_tables(spark, scratch)
+    first = spark.createDataFrame([(1, 2, 3)], "Id bigint, UserId bigint, UnitId bigint")
+    assert append_load(spark, first, scratch, "tgt_assignment", NOW) == 1
+    clash = spark.createDataFrame([(1, 5, 6), (2, 2, 3)], "Id bigint, UserId bigint, UnitId bigint")
+    with pytest.raises(ValidationError):
+        append_load(spark, clash, scratch, "tgt_assignment", NOW)
+    assert spark.read.parquet(table_path(scratch, "tgt_assignment")).count() == 1
+
+
+def test_map_columns_fans_out(spark):
+    from mirrorline.operators.columns import map_columns
+    df = spark.createDataFrame([("n", True)], "UserName string, Activated boolean")
+    r = map_columns(df, {"CompanyName": "UserName", "Desc": "UserName", "Activated": F.col("Activated")}).first()
+    assert tuple(r) == ("n", "n", True)
