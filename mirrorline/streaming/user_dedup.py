@@ -4,8 +4,8 @@ The winner of a key is ``max(struct(priorities..., row))`` and the candidate
 count is ``count(*)``; both are incremental aggregates, so Structured Streaming
 keeps one state row per key in its state store and emits, per micro-batch,
 only the keys whose winner or count changed (update mode).  Each batch's
-changes are appended to an output folder with the batch id; the current
-winners are the latest row per key.  Arrival order and batch sizes do not
+changes go to their own ``batch_id=N`` folder; the current winners are the
+latest row per key across batches.  Arrival order and batch sizes do not
 change the result, and the checkpoint lets a restarted query resume.
 """
 
@@ -44,10 +44,12 @@ def start(spark: SparkSession, source_folder: str, out_folder: str, checkpoint:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     src = reader.parquet(source_folder)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_folder)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch owns one folder, written with overwrite, so a batch
+        # replayed after a failure replaces its own output instead of adding to it.
+        batch.write.mode("overwrite").parquet(os.path.join(out_folder, f"batch_id={batch_id}"))
 
-    writer = (winners_stream(src).writeStream.outputMode("update").foreachBatch(append)
+    writer = (winners_stream(src).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="120 seconds")
     return writer.start()
