@@ -100,7 +100,7 @@ def test_dedup_null_activated_ties_with_false(spark, scratch):
 
 
 def test_blank_emails_never_compete(spark, scratch):
-    got = _winner(spark, scratch, [dict(UserId=1, Email=""), dict(UserId=2, Email=" 　"),
+    got = _winner(spark, scratch, [dict(UserId=1, Email=""), dict(UserId=2, Email=" \u3000"),
                                    dict(UserId=3, Email=None), dict(UserId=4, Email="z@e.com")])
     assert got == {"z@e.com": (4, "z@e.com", 1)}
 
