@@ -15,7 +15,7 @@ def _one(spark, data, schema, expr):
 
 
 def test_normalize_key_strips_unicode_whitespace(spark):
-    data = [("A@example.com",), (" a@example.com\t",), (" A@EXAMPLE.COM　",), ("  ",), ("",),
+    data = [("A@example.com",), (" a@example.com\t",), ("\u00a0A@EXAMPLE.COM\u3000",), ("  ",), ("",),
             ("a b@x",)]
     out = _one(spark, data, "e string", normalize_key("e"))
     assert out == ["a@example.com"] * 3 + ["", "", "a b@x"]
