@@ -3,7 +3,6 @@
 import os
 from datetime import datetime, timedelta, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from mirrorline import jobs
@@ -13,7 +12,7 @@ from mirrorline.plans.sync import SyncPlan
 from mirrorline.sources import sinks
 from mirrorline.sources.tables import Tables, table_path
 from mirrorline.spec import TARGETS
-from tests.tables import ASSIGNMENT_DEFAULTS, CONTROLLER_DEFAULTS, NOW, T0, USER_DEFAULTS, rows, write
+from tests.tables import ASSIGNMENT_DEFAULTS, CONTROLLER_DEFAULTS, NOW, USER_DEFAULTS, rows, write
 
 TS = datetime(2024, 12, 30, tzinfo=timezone.utc)
 
