@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mirrorline.functions import permission_rank, to_flag
 from mirrorline.operators import integrity, merge
 from mirrorline.operators.dedup import distinct_rows, top_per_key
+from mirrorline.operators.skew import skew_join
 from mirrorline.spec import ASSIGNMENT
 
 
@@ -50,7 +51,8 @@ def kept_rows(src_assignment: DataFrame, winners: DataFrame, src_controller: Dat
     """
     newest = newest_per_pair(src_assignment)
     kept = integrity.keep_referenced(newest, "UnitId", src_controller.select("UnitId"), "UnitId")
-    return integrity.keep_referenced(kept, "UserId", winners.select("UserId"), "UserId")
+    return skew_join(kept, winners.select(F.col("UserId").alias("_uid")), "UserId", "_uid", "left_semi",
+                     spread_by=F.col("UnitId"))
 
 
 def sync_rows(kept: DataFrame, now: datetime) -> DataFrame:

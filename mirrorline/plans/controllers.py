@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.functions import fill_timestamp, null_if_empty, null_if_zero, split_tags, to_flag, utc
 from mirrorline.operators import merge
+from mirrorline.operators.skew import skew_join
 from mirrorline.spec import CONTROLLER
 
 #: Source column -> target column for the text fields cleaned with '' as NULL.
@@ -29,14 +30,16 @@ def with_manager(src_controller: DataFrame, users: DataFrame, extra: list[str] |
 
     Adds ``manager_company_id`` and ``manager_email`` (NULL when the manager id
     is NULL, 0 or unknown) and any ``extra`` user columns, named ``manager_<col>``.
-    The controller side may be skewed towards a few owners; adaptive execution
-    splits such partitions, and the user side holds one row per id.
+    The controller side may be skewed towards a few owners, so the join spreads
+    the controllers of very large owners over several tasks; the user side
+    holds one row per id.
     """
     extra = extra or []
-    m = users.select(F.col("UserId").alias("_mid"), F.col("CompanyId").alias("manager_company_id"),
-                     F.col("Email").alias("manager_email"), *[F.col(c).alias("manager_" + c) for c in extra])
-    cond = (F.col("AccManagerId") == F.col("_mid")) & (F.col("AccManagerId") != F.lit(0))
-    return src_controller.join(m, cond, "left").drop("_mid")
+    # Id 0 means "no manager", so a user with id 0 is never a manager.
+    m = users.where(F.col("UserId") != F.lit(0)).select(
+        F.col("UserId").alias("_mid"), F.col("CompanyId").alias("manager_company_id"),
+        F.col("Email").alias("manager_email"), *[F.col(c).alias("manager_" + c) for c in extra])
+    return skew_join(src_controller, m, "AccManagerId", "_mid", "left", spread_by=F.col("UnitId")).drop("_mid")
 
 
 def cleaned_fields() -> list:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.functions import permission_rank, to_flag
+from mirrorline.operators.skew import skew_join
 from mirrorline.plans import assignments, users
 from mirrorline.spec import USER
 
@@ -29,8 +30,9 @@ def _bridge(tgt_assignment: DataFrame, tgt_user: DataFrame, tgt_controller: Data
     if active_only:
         u = u.where(F.col("_ua").eqNullSafe(F.lit(True)))
         c = c.where(F.col("_ca").eqNullSafe(F.lit(True)))
-    return (tgt_assignment.join(u, F.col("UserId") == F.col("_uid"), "inner")
-            .join(c, F.col("UnitId") == F.col("_unit"), "inner"))
+    # One user may hold a large share of all assignments: spread its rows.
+    with_user = skew_join(tgt_assignment, u, "UserId", "_uid", "inner", spread_by=F.col("UnitId"))
+    return with_user.join(c, F.col("UnitId") == F.col("_unit"), "inner")
 
 
 def controller_user_permissions(tgt_assignment: DataFrame, tgt_user: DataFrame,
@@ -63,7 +65,7 @@ def reachable_controllers(src_user: DataFrame, src_controller: DataFrame, src_as
         F.col("UserId").alias("_uid"), users.display_name().alias("UserName"), F.col("Email").alias("UserEmail"))
     active_units = src_controller.where(to_flag(src_controller, "Activated", lenient=True)).select(
         F.col("UnitId").alias("_unit"), F.col("SystemID").alias("SystemId"), F.col("SIMCardNo").alias("SimCardNo"))
-    j = (kept.join(active_users, F.col("UserId") == F.col("_uid"), "inner")
+    j = (skew_join(kept, active_users, "UserId", "_uid", "inner", spread_by=F.col("UnitId"))
          .join(active_units, F.col("UnitId") == F.col("_unit"), "inner"))
     return j.select("UserId", "UserName", "UserEmail", "UnitId", "SystemId", "SimCardNo",
                     permission_rank("AccessLevel").alias("Permission"))
