@@ -1,14 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A large table joined to a dimension with one row per key sends all rows of a
-key to one task.  :func:`skew_join` first finds the hot keys (a count per key,
-combined map-side, keeping keys with at least ``hot_rows`` rows; there can be
-at most ``rows / hot_rows`` of them, so the list is small and broadcast behind a
-size check).  Rows of a hot key get a salt from a hash of another column, so
-they spread over ``salts`` tasks, and the dimension row of each hot key is
-copied once per salt.  Other keys keep salt 0 and join as usual.  The salt is
-a pure function of the row, so a retried task sends every row where it went
-the first time.
+key to one task.  :func:`skew_join` first finds the hot keys: a count per key,
+combined map-side, keeping keys with at least ``hot_rows`` rows.  There can be
+at most ``rows / hot_rows`` of them (10^12 rows at the default threshold give
+at most 10^6), so the list is small by construction and is broadcast.  Rows of
+a hot key get a salt from a hash of another column, so they spread over
+``salts`` tasks, and the dimension row of each hot key is copied once per
+salt.  Other keys keep salt 0 and join as usual.  The salt is a pure function
+of the row, so a retried task sends every row where it went the first time.
 """
 
 from __future__ import annotations
@@ -16,15 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorline.operators.integrity import bounded_broadcast
 
 HOT_ROWS_CONF = "mirrorline.skew.hotKeyRows"
 SALTS_CONF = "mirrorline.skew.salts"
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_SALTS = 64
-#: Hot keys broadcast at most: each holds at least ``hot_rows`` rows, so a longer
-#: list would mean a table of more than 10^12 rows at the default threshold.
-MAX_HOT_KEYS = 1_000_000
 
 
 def _conf(df: DataFrame, key: str, default: int) -> int:
@@ -47,12 +43,19 @@ def skew_join(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str, how: s
     ``left_semi`` or ``left_anti``; the result has the columns a plain join
     would have (``dim``'s columns are not added for semi and anti joins).
     ``spread_by`` picks the salt of a hot row (default: a hash of all of
-    ``big``'s columns).
+    ``big``'s columns).  Setting ``mirrorline.skew.hotKeyRows`` to 0 turns
+    salting off and leaves skew to adaptive execution.
     """
     salts = salts or _conf(big, SALTS_CONF, DEFAULT_SALTS)
-    hot_rows = hot_rows or _conf(big, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
-    hot = bounded_broadcast(hot_keys(big, big_key, hot_rows).withColumn("_is_hot", F.lit(True)),
-                            max_rows=MAX_HOT_KEYS)
+    hot_rows = hot_rows if hot_rows is not None else _conf(big, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
+    if hot_rows <= 0 or salts <= 1:
+        # Salting switched off: a plain join, left to adaptive skew splitting.
+        if big_key == dim_key:
+            return big.join(dim, big_key, how)
+        return big.join(dim, F.col(big_key) == F.col(dim_key), how)
+    # The list is small by construction (at most rows / hot_rows keys), so it is
+    # broadcast without first counting it.
+    hot = F.broadcast(hot_keys(big, big_key, hot_rows).withColumn("_is_hot", F.lit(True)))
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in big.columns])
     b = (big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
          .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)))

@@ -57,3 +57,12 @@ def test_jobs_agree_with_and_without_salting(spark, data_dir):
         spark.conf.unset("mirrorline.skew.salts")
     for n in names:
         assert sorted(map(repr, plain[n])) == sorted(map(repr, salted[n])), n
+
+
+def test_salting_can_be_switched_off(spark):
+    big, dim = _big(spark), _dim(spark)
+    for how in ("inner", "left", "left_semi"):
+        plain = big.join(dim, "UserId", how)
+        off = skew_join(big, dim, "UserId", "UserId", how, hot_rows=0)
+        assert sorted(off.columns) == sorted(plain.columns)
+        assert plain.exceptAll(off.select(*plain.columns)).isEmpty() and off.count() == plain.count()
