@@ -145,3 +145,11 @@ def test_whitespace_constant_is_the_documented_set():
     expected = ([0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xA0, 0x1680] + list(range(0x2000, 0x200B))
                 + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])
     assert [ord(c) for c in WHITESPACE] == expected
+
+
+def test_email_key_uses_full_unicode_lower_case(spark):
+    # made-up addresses with letters whose lower case depends on the mapping used
+    data = ["İstanbul@X.COM", "ΟΔΟΣ@x.gr", "ẞ@x.de", "Émile@x.fr",
+            "AΣ B@x", "ØLE@x.no"]
+    out = _one(spark, [(v,) for v in data], "e string", normalize_key("e"))
+    assert out == [v.lower() for v in data]
