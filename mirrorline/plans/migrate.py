@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.operators import merge
-from mirrorline.operators.validate import ValidationError, repeated_keys, stored_length
+from mirrorline.operators.validate import (
+    ValidationError, length_rows, not_null_rows, repeated_keys, stored_length,
+)
 from mirrorline.plans import assignments, checks, companies, controllers, users
 from mirrorline.sources import sinks
 from mirrorline.spec import ASSIGNMENT, COMPANY, CONTROLLER, USER
@@ -100,6 +102,38 @@ def _rules(counts: DataFrame, dup: DataFrame, orphans: DataFrame | None = None)
     return out.where(F.col("rows") > 0)
 
 
+def violation_rows(step: str, rows: DataFrame, parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The individual violations of a step, one frame per kind, for the step's report."""
+    if step == "users":
+        return {"not_null": not_null_rows(rows, "tgt_user", "UserId", ["CompanyId", "Email", "Name", "PasswordHash"]),
+                "repeated": repeated_keys([(rows, "tgt_user", ("UserId",)), (rows, "tgt_user", ("Email",))]),
+                "too_long": length_rows(rows, "tgt_user", "UserId", {"Email": 100, "Name": 100, "Mobile": 50})}
+    if step == "companies":
+        return {"missing_name": rows.where(F.col("CompanyName").isNull()).select("CompanyId"),
+                "repeated": repeated_keys([(rows, "tgt_company", ("CompanyId",)),
+                                           (rows, "tgt_company", ("CompanyName",))]),
+                "too_long": length_rows(rows, "tgt_company", "CompanyId", {"CompanyName": 200})}
+    if step == "controllers":
+        return {"not_null": not_null_rows(rows, "tgt_controller", "UnitId", ["SimCardNo", "SystemId"]),
+                "repeated": repeated_keys([(rows, "tgt_controller", ("UnitId",))]),
+                "too_long": length_rows(rows, "tgt_controller", "UnitId", CONTROLLER.lengths)}
+    return {"not_null": not_null_rows(rows, "tgt_assignment", "Id", ["UserId", "UnitId"]),
+            "repeated": repeated_keys([(rows, "tgt_assignment", ("Id",)),
+                                       (rows, "tgt_assignment", ("UserId", "UnitId"))])}
+
+
+def orphan_rows(step: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame | None:
+    """Dangling references of a step, ascending by value per reference (NULLs first)."""
+    if step == "controllers":
+        found = checks.controller_orphans(rows, parents["tgt_user"], parents["tgt_company"])
+    elif step == "assignments":
+        found = checks.assignment_orphans(rows.select(F.col("Id").alias("SeqKey"), "UserId", "UnitId"),
+                                          parents["tgt_user"], parents["tgt_controller"])
+    else:
+        return None
+    return checks.orphan_listing(found)
+
+
 def _check(violations: DataFrame, step: str) -> None:
     bad = {r["rule"]: r["rows"] for r in violations.collect()}
     if bad:
@@ -140,6 +174,12 @@ def migrate_all(spark: SparkSession, tables, out_folder: str, now: datetime) ->
                       .agg(F.count_if("_a").alias("attempted"), F.count_if(~F.col("_a")).alias("inserted")).first())
             # Hand-kept rows that lose to an existing id are attempted but not inserted.
             detail = {"manual_attempted": counts["attempted"], "manual_inserted": counts["inserted"]}
+        parents = {n: written(n) for n in ("tgt_user", "tgt_company", "tgt_controller")}
+        report = os.path.join(out_folder, "_report", step)
+        orphans = orphan_rows(step, rows, parents)
+        if orphans is not None:
+            # Every orphan is listed before the step decides, as the load prints them.
+            orphans.write.mode("overwrite").parquet(os.path.join(report, "orphans"))
         try:
             if step == "users":
                 _check(user_violations(rows), step)
@@ -150,6 +190,8 @@ def migrate_all(spark: SparkSession, tables, out_folder: str, now: datetime) ->
             else:
                 _check(assignment_violations(rows, written("tgt_user"), written("tgt_controller")), step)
         except ValidationError as err:
+            for kind, frame in violation_rows(step, rows, parents).items():
+                frame.write.mode("overwrite").parquet(os.path.join(report, kind))
             results.append(StepResult(step, position, False, 0, str(err)))
             break
         count = sinks.replace_table(spark, rows.select(*spec.columns), out_folder, target)

@@ -73,6 +73,23 @@ def test_migration_stops_at_unknown_owner(spark, scratch):
     assert "OwnerId orphan" in steps[-1].error
     assert spark.read.parquet(table_path(out, "tgt_controller")).isEmpty()
     assert spark.read.parquet(table_path(out, "tgt_user")).count() == 2
+    listed = spark.read.parquet(os.path.join(out, "_report", "controllers", "orphans")).collect()
+    assert [(r.UnitId, r.reference, r.value) for r in listed] == [(10, "OwnerId", 99)]
+
+
+def test_failed_user_step_reports_each_violation(spark, scratch):
+    users = rows(USER_DEFAULTS, [dict(UserId=1, Email="same@e.com"), dict(UserId=2, Email="same@e.com"),
+                                 dict(UserId=3, Email="c@e.com", CompanyId=None)])
+    folder = write(spark, os.path.join(scratch, "in"), src_user=users)
+    out = os.path.join(scratch, "out")
+    steps = migrate.migrate_all(spark, Tables(spark, folder), out, NOW)
+    assert [(s.step, s.ok) for s in steps] == [("reset", True), ("users", False)]
+    report = os.path.join(out, "_report", "users")
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(report, "not_null")).collect()] == [
+        ("tgt_user", 3, "CompanyId")]
+    assert [(r.key_name, r.value, r.rows) for r in spark.read.parquet(os.path.join(report, "repeated")).collect()] \
+        == [("Email", "same@e.com", 2)]
+    assert spark.read.parquet(table_path(out, "tgt_user")).isEmpty()
 
 
 def test_landing_sets_aside_keyless_and_repeated_rows(spark, scratch):
