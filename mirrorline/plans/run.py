@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirrorline.operators.validate import ValidationError
+from mirrorline.operators.validate import ValidationError, raise_if_violated, state_violations
 from mirrorline.plans.migrate import next_ids
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import materialize
 from mirrorline.sources import sinks
 from mirrorline.sources.landing import land_sources
-from mirrorline.sources.tables import Tables
+from mirrorline.sources.tables import Tables, table_path
+from mirrorline.spec import TARGETS
 
 SUMMARY_DDL = "table_name string, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
 
@@ -70,3 +72,52 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
 
 def empty_summary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SUMMARY_DDL)
+
+
+def write_state(spark: SparkSession, state: DataFrame, name: str, out: str,
+                parents: dict[str, DataFrame] | None = None) -> int:
+    """Validate one table's next state and write it to ``out``, or write nothing.
+
+    NOT NULL, length and key rules are always checked; references are checked
+    against ``parents`` when given.  A violation raises
+    :class:`~mirrorline.operators.validate.ValidationError` with the counts per
+    rule, before anything is written.
+    """
+    spec = TARGETS[name]
+    state = materialize(state.select(*spec.columns))
+    states = {name: state, **(parents or {})}
+    specs = {n: TARGETS[n] for n in states}
+    counts = state_violations(spark, states, specs, check_references=bool(parents))
+    own = counts.where(F.col("constraint_name").startswith(name + "."))
+    raise_if_violated(own, f"next state of {name}")
+    state.write.mode("overwrite").parquet(table_path(out, name))
+    return spark.read.parquet(table_path(out, name)).count()
+
+
+def sync_table(spark: SparkSession, folder: str, name: str, out: str, now: datetime, mode: str = "mirror",
+               allow_empty: bool = False) -> int:
+    """Sync a single target table from the extracts in ``folder`` and write it to ``out``.
+
+    ``name`` is ``tgt_user``, ``tgt_controller`` or ``tgt_assignment``.  For
+    users, ``mode`` may be ``"mirror"`` (upsert and delete), ``"upsert"`` (no
+    deletes) or ``"quiet"`` (re-stamp only changed rows).  An empty snapshot is
+    refused unless ``allow_empty``.
+    """
+    from mirrorline.operators import merge
+    from mirrorline.plans import users as user_plans
+
+    plan = SyncPlan(Tables(spark, folder), now, touch="changed" if mode == "quiet" else "always",
+                    allow_empty=allow_empty)
+    plan.check_not_empty()
+    if name == "tgt_user":
+        if mode == "upsert":
+            state = user_plans.upsert_users(plan.winners, plan.tables["tgt_user"], now).drop("action")
+        else:
+            state = merge.next_state(plan.users_mirror)
+    elif name == "tgt_controller":
+        state = merge.next_state(plan.controllers_mirror)
+    elif name == "tgt_assignment":
+        state = merge.next_state(plan.assignments_mirror)
+    else:
+        raise ValueError(f"{name} is not synced on its own")
+    return write_state(spark, state, name, out)

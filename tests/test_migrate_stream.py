@@ -187,3 +187,19 @@ def test_map_columns_fans_out(spark):
     df = spark.createDataFrame([("n", True)], "UserName string, Activated boolean")
     r = map_columns(df, {"CompanyName": "UserName", "Desc": "UserName", "Activated": F.col("Activated")}).first()
     assert tuple(r) == ("n", "n", True)
+
+
+def test_declared_schema_rejects_missing_or_unreadable_columns(spark, scratch):
+    import pytest
+    from mirrorline.sources.tables import SchemaError, read_declared
+    good = spark.createDataFrame([(1, 2, 3, 1, 1, "1")], "SeqKey int, UserId bigint, UnitId bigint, "
+                                 "AccessLevel int, SendSMSAlarm int, SendEmailAlarm string")
+    good.write.parquet(table_path(scratch, "src_assignment"))
+    df = read_declared(spark, scratch, "src_assignment")
+    assert df.schema["SeqKey"].dataType.simpleString() == "bigint"
+    good.drop("UnitId").write.parquet(table_path(os.path.join(scratch, "missing"), "src_assignment"))
+    with pytest.raises(SchemaError, match="missing column UnitId"):
+        read_declared(spark, os.path.join(scratch, "missing"), "src_assignment")
+    good.withColumn("UserId", F.lit("x")).write.parquet(table_path(os.path.join(scratch, "bad"), "src_assignment"))
+    with pytest.raises(SchemaError, match="UserId is string"):
+        read_declared(spark, os.path.join(scratch, "bad"), "src_assignment")

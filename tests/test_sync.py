@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from mirrorline import jobs
@@ -247,3 +248,20 @@ def test_run_counts_laws(spark, data_dir):
     assert summary["tgt_user"].rows_after == m["users_winners"]
     assert summary["tgt_assignment"].rows_after == m["assignments_kept"]
     assert summary["tgt_controller"].deleted == m["controllers_deleted"]
+
+
+def test_single_table_runs_write_or_refuse(spark, scratch):
+    from mirrorline.operators.validate import ValidationError
+    from mirrorline.plans.run import sync_table
+    folder = small_world(spark, os.path.join(scratch, "in"))
+    out = os.path.join(scratch, "out")
+    assert sync_table(spark, folder, "tgt_user", out, NOW) == 3
+    assert sync_table(spark, folder, "tgt_user", os.path.join(scratch, "up"), NOW, mode="upsert") == 5
+    # a winner takes the exact email a kept non-winner still holds: the upsert must refuse
+    clash = rows(USER_DEFAULTS, [dict(UserId=7, Email="gone@e.com")])
+    bad = small_world(spark, os.path.join(scratch, "clash"), src_user=clash)
+    target = os.path.join(scratch, "clash_out")
+    with pytest.raises(ValidationError, match="Email unique"):
+        sync_table(spark, bad, "tgt_user", target, NOW, mode="upsert")
+    assert not os.path.exists(table_path(target, "tgt_user"))
+    assert sync_table(spark, bad, "tgt_user", target, NOW) == 1
