@@ -15,7 +15,7 @@ from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import materialize
 from mirrorline.sources import sinks
 from mirrorline.sources.landing import land_sources
-from mirrorline.sources.tables import Tables, table_path
+from mirrorline.sources.tables import SchemaError, Tables, table_path
 from mirrorline.spec import TARGETS
 
 SUMMARY_DDL = "table_name string, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
@@ -62,7 +62,7 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
         sinks.write_run(states, out)
         sinks.write_next_ids(next_ids(states["tgt_company"], states["tgt_assignment"]), out)
         summary = materialize(plan.summary())
-    except ValidationError as err:
+    except (ValidationError, SchemaError) as err:
         sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), False, str(err), None,
                          snapshot_id)
         return RunRecord(run_id, False, None, str(err), None)

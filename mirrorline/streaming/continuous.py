@@ -15,7 +15,7 @@ consumed, so a restart resumes where it stopped.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,17 @@ def _apply_batch(root: str, initial_target: str, allow_empty: bool):
         _, _, last_applied = sinks.current_state(spark, root, initial_target)
         if last_applied is not None and snap["snapshot_id"] <= last_applied:
             return
-        run_sync(spark, snap["path"], root, initial_target, now=snap["taken_at"], snapshot_id=snap["snapshot_id"],
-                 output=os.path.join(root, "runs", f"snapshot-{snap['snapshot_id']}"), allow_empty=allow_empty)
+        started = datetime.now(timezone.utc)
+        try:
+            run_sync(spark, snap["path"], root, initial_target, now=snap["taken_at"],
+                     snapshot_id=snap["snapshot_id"],
+                     output=os.path.join(root, "runs", f"snapshot-{snap['snapshot_id']}"), allow_empty=allow_empty)
+        except Exception as err:
+            # Any other failure (unreadable files, a lost source) is logged as a
+            # failed run; the previous state stays current and the stream goes on.
+            _, run_id, _ = sinks.current_state(spark, root, initial_target)
+            sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), False,
+                             f"{type(err).__name__}: {err}"[:2000], None, snap["snapshot_id"])
     return apply
 
 

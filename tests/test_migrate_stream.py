@@ -203,3 +203,22 @@ def test_declared_schema_rejects_missing_or_unreadable_columns(spark, scratch):
     good.withColumn("UserId", F.lit("x")).write.parquet(table_path(os.path.join(scratch, "bad"), "src_assignment"))
     with pytest.raises(SchemaError, match="UserId is string"):
         read_declared(spark, os.path.join(scratch, "bad"), "src_assignment")
+
+
+def test_continuous_sync_logs_a_broken_snapshot_and_goes_on(spark, data_dir, scratch):
+    good = os.path.join(data_dir, "sf0.001")
+    broken = os.path.join(scratch, "broken")
+    for name in ("src_user", "src_controller"):
+        spark.read.parquet(table_path(good, name)).write.parquet(table_path(broken, name))
+    # made-up damage for the test: the assignment extract lost a column
+    spark.read.parquet(table_path(good, "src_assignment")).drop("UnitId").write.parquet(
+        table_path(broken, "src_assignment"))
+    root, manifests = os.path.join(scratch, "target"), os.path.join(scratch, "manifests")
+    continuous.announce_snapshot(spark, manifests, 1, broken, NOW)
+    continuous.start(spark, manifests, root, good, available_now=True).awaitTermination()
+    log = spark.read.parquet(os.path.join(root, "sync_run")).collect()
+    assert len(log) == 1 and log[0].ok is False and "UnitId" in log[0].error
+    continuous.announce_snapshot(spark, manifests, 2, good, NOW + timedelta(minutes=2))
+    continuous.start(spark, manifests, root, good, available_now=True).awaitTermination()
+    log = sorted(spark.read.parquet(os.path.join(root, "sync_run")).collect(), key=lambda r: r.run_id)
+    assert [r.ok for r in log] == [False, True]
