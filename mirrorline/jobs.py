@@ -470,12 +470,15 @@ def migrate_all(spark, folder, now: datetime | None = None):
 def reset_target_schema(spark, folder):
     """Create the six target tables empty in a fresh folder and describe them.
 
-    One row per target column: table, column, type, whether it is required, its
-    default and its key role.  The access views are published as temporary views.
+    The tables are registered in the session catalog under their names and the
+    access views are published as temporary views over them.  One row per
+    target column: table, column, type, whether it is required, its default,
+    its key role, its length limit, whether it is the update stamp, and the
+    table's row count (0).
     """
     out = new_run_folder(spark, "reset")
-    sinks.reset_tables(spark, out)
-    t = Tables(spark, folder, out)
+    sinks.reset_tables(spark, out, register=True)
+    t = Tables(spark, folder, out, overrides={name: spark.table(name) for name in TARGETS})
     views.register_views(spark, t["tgt_user"], t["tgt_assignment"], t["tgt_controller"])
     rows = []
     for name, spec in TARGETS.items():
@@ -485,9 +488,10 @@ def reset_target_schema(spark, folder):
                     "references " + next(r.parent for r in spec.references if r.column == f.name)
                     if any(r.column == f.name for r in spec.references) else None))
             rows.append((name, f.name, f.dataType.simpleString(), f.name in spec.not_null,
-                         spec.defaults.get(f.name), role, spec.lengths.get(f.name)))
+                         spec.defaults.get(f.name), role, spec.lengths.get(f.name), f.name == spec.stamp))
     desc = spark.createDataFrame(rows, "table_name string, column string, data_type string, required boolean, "
-                                       "default_value string, key_role string, max_length int")
+                                       "default_value string, key_role string, max_length int, "
+                                       "stamped_on_update boolean")
     counts = None
     for name in TARGETS:
         c = t[name].agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"),
