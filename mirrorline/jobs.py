@@ -561,10 +561,9 @@ def sync_run_counts(spark, folder):
 
 def _duplicates(orphan_free: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows dropped by the newest-per-pair rule: orphan-free rows minus kept rows."""
-    a = orphan_free.agg(F.count(F.lit(1)).alias("_a")).withColumn("_j", F.lit(1))
-    b = kept.agg(F.count(F.lit(1)).alias("_b")).withColumn("_j", F.lit(1))
-    return a.join(b, "_j").select(F.lit("assignments_duplicate").alias("metric"),
-                                  (F.col("_a") - F.col("_b")).cast("bigint").alias("value"))
+    signed = orphan_free.select(F.lit(1).alias("_v")).unionByName(kept.select(F.lit(-1).alias("_v")))
+    return signed.agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("value")).select(
+        F.lit("assignments_duplicate").alias("metric"), "value")
 
 
 def write_change_set(spark, folder):

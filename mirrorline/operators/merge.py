@@ -140,10 +140,9 @@ def assign_ids(rows: DataFrame, col: str, start: DataFrame, order: Sequence[Colu
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
-    # Both frames are as small as the partition count: one row per partition and
-    # one start row, joined on a constant.
-    offsets = (offsets.fillna(0, subset=["_off"]).withColumn("_one", F.lit(1))
-               .join(start.select("next_id").withColumn("_one", F.lit(1)), "_one").drop("_one"))
+    offsets = offsets.fillna(0, subset=["_off"])
+    # One row per partition: small enough to broadcast whatever the data size.
     numbered = spread.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(col, (F.col("next_id") + F.col("_off") + F.col("_pos")).cast("bigint")) \
-        .drop("_part", "_pos", "_off", "next_id")
+    first = start.select("next_id").scalar()
+    return numbered.withColumn(col, (first + F.col("_off") + F.col("_pos")).cast("bigint")) \
+        .drop("_part", "_pos", "_off")
