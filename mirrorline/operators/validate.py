@@ -111,11 +111,13 @@ def count_by_constraint(spark: SparkSession, violations: DataFrame, names: Seque
 
 
 def state_violations(spark: SparkSession, states: Mapping[str, DataFrame], specs: Mapping[str, TableSpec],
-                     check_references: bool = True) -> DataFrame:
+                     check_references: bool = True, guaranteed: Sequence[str] = ()) -> DataFrame:
     """``(constraint_name, violations)`` over next states of the target tables.
 
     Checks NOT NULL, length limits, primary / unique keys and enforced foreign
     keys.  Unique keys count rows beyond the first for each repeated value.
+    ``guaranteed`` lists foreign keys (``"table.column"``) that the caller's
+    plan makes hold by construction; they are reported as 0 without a join.
     """
     per_row = []
     key_inputs = []
@@ -138,8 +140,9 @@ def state_violations(spark: SparkSession, states: Mapping[str, DataFrame], specs
             for ref in spec.references:
                 if ref.enforced and ref.parent in states:
                     cname = f"{name}.{ref.column} references {ref.parent}"
-                    refs.append((df, cname, ref.column, states[ref.parent], ref.parent, ref.parent_key))
                     names.append(cname)
+                    if f"{name}.{ref.column}" not in guaranteed:
+                        refs.append((df, cname, ref.column, states[ref.parent], ref.parent, ref.parent_key))
     frames = []
     for agg in per_row:
         cols = agg.columns

@@ -182,8 +182,17 @@ class SyncPlan:
         enforced = replace(COMPANY, references=(Reference("ManagerId", "tgt_user", "UserId", "cascade"),))
         return {**TARGETS, "tgt_company": enforced}
 
+    #: Foreign keys that hold by construction of the next states: a controller's
+    #: owner is kept only when it is a winner (a next user) and its company only
+    #: when it is in the next company table; a kept assignment's user is a winner
+    #: and its unit a source controller (a next controller).  Checking them would
+    #: shuffle the two largest tables by their most skewed keys for nothing.
+    GUARANTEED = ("tgt_controller.OwnerId", "tgt_controller.CompanyId", "tgt_assignment.UserId",
+                  "tgt_assignment.UnitId")
+
     def violations(self, states: dict[str, DataFrame] | None = None) -> DataFrame:
-        return state_violations(self.tables.spark, states or self.next_states(), self.specs())
+        return state_violations(self.tables.spark, states or self.next_states(), self.specs(),
+                                guaranteed=self.GUARANTEED)
 
     def summary(self) -> DataFrame:
         """``(table_name, inserted, updated, deleted, rows_after)`` relative to the current tables.

@@ -265,3 +265,21 @@ def test_single_table_runs_write_or_refuse(spark, scratch):
         sync_table(spark, bad, "tgt_user", target, NOW, mode="upsert")
     assert not os.path.exists(table_path(target, "tgt_user"))
     assert sync_table(spark, bad, "tgt_user", target, NOW) == 1
+
+
+def test_guaranteed_references_hold_on_real_next_states(spark, data_dir):
+    from mirrorline.operators.validate import state_violations
+    plan = SyncPlan(Tables(spark, os.path.join(data_dir, "sf0.01")), NOW)
+    full = {r.constraint_name: r.violations
+            for r in state_violations(spark, plan.next_states(), plan.specs()).collect()}
+    for ref in plan.GUARANTEED:
+        table, column = ref.split(".")
+        hits = [v for k, v in full.items() if k.startswith(f"{table}.{column} references")]
+        assert hits == [0], ref
+
+
+def test_dangling_identity_still_fails_the_run(spark, scratch):
+    folder = small_world(spark, os.path.join(scratch, "in"),
+                         tgt_identity=[("id-x", 555, "google", "gx", None, None, TS, None)])
+    rec = run_sync(spark, folder, os.path.join(scratch, "t"), folder, NOW)
+    assert not rec.ok and "tgt_identity.UserId references tgt_user" in rec.error
