@@ -222,3 +222,11 @@ def test_continuous_sync_logs_a_broken_snapshot_and_goes_on(spark, data_dir, scr
     continuous.start(spark, manifests, root, good, available_now=True).awaitTermination()
     log = sorted(spark.read.parquet(os.path.join(root, "sync_run")).collect(), key=lambda r: r.run_id)
     assert [r.ok for r in log] == [False, True]
+
+
+def test_migrate_all_matches_reference_sql_when_steps_pass_and_fail(spark, scratch):
+    from mirrorline.plans.oracle import sql_for
+    from tests.compare import diff
+    for owner in (1, 99):
+        folder = world(spark, os.path.join(scratch, f"in{owner}"), owner=owner)
+        assert diff(jobs.migrate_all(spark, folder), folder, sql_for("migrate_all")) is None, owner
