@@ -97,7 +97,8 @@ def write_changes_jdbc(changes: DataFrame, url: str, table: str, properties: dic
 
 
 def run_log_path(root: str) -> str:
-    return os.path.join(root, RUN_LOG)
+    """The run log sits beside the run folders as table ``sync_run`` of ``root``."""
+    return table_path(root, RUN_LOG)
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame | None:

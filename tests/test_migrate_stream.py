@@ -156,7 +156,7 @@ def test_continuous_sync_replay_and_restart(spark, data_dir, scratch):
     assert first == again
     batch = {r.table_name: r.rows_after for r in jobs.sync_all(spark, folder).collect()}
     assert first == batch and set(first) == set(TABLE_ORDER)
-    log = spark.read.parquet(os.path.join(root, "sync_run"))
+    log = spark.read.parquet(table_path(root, "sync_run"))
     assert log.count() == 1 and log.first().ok
 
 
@@ -216,11 +216,11 @@ def test_continuous_sync_logs_a_broken_snapshot_and_goes_on(spark, data_dir, scr
     root, manifests = os.path.join(scratch, "target"), os.path.join(scratch, "manifests")
     continuous.announce_snapshot(spark, manifests, 1, broken, NOW)
     continuous.start(spark, manifests, root, good, available_now=True).awaitTermination()
-    log = spark.read.parquet(os.path.join(root, "sync_run")).collect()
+    log = spark.read.parquet(table_path(root, "sync_run")).collect()
     assert len(log) == 1 and log[0].ok is False and "UnitId" in log[0].error
     continuous.announce_snapshot(spark, manifests, 2, good, NOW + timedelta(minutes=2))
     continuous.start(spark, manifests, root, good, available_now=True).awaitTermination()
-    log = sorted(spark.read.parquet(os.path.join(root, "sync_run")).collect(), key=lambda r: r.run_id)
+    log = sorted(spark.read.parquet(table_path(root, "sync_run")).collect(), key=lambda r: r.run_id)
     assert [r.ok for r in log] == [False, True]
 
 

@@ -283,3 +283,30 @@ def test_dangling_identity_still_fails_the_run(spark, scratch):
                          tgt_identity=[("id-x", 555, "google", "gx", None, None, TS, None)])
     rec = run_sync(spark, folder, os.path.join(scratch, "t"), folder, NOW)
     assert not rec.ok and "tgt_identity.UserId references tgt_user" in rec.error
+
+
+def test_views_need_an_assignment_and_active_flags(spark, scratch):
+    users_rows = [tgt_user(1, "a@e.com"), tgt_user(2, "b@e.com", Activated=None), tgt_user(3, "c@e.com")]
+    ctrl = [tgt_controller(10, 3), tgt_controller(11, None)]
+    ctrl[1] = ctrl[1][:10] + (None,) + ctrl[1][11:]  # controller 11 has a NULL Activated flag
+    folder = write(spark, scratch, tgt_user=users_rows, tgt_controller=ctrl,
+                   tgt_assignment=[tgt_assignment(1, 1, 10), tgt_assignment(2, 2, 10), tgt_assignment(3, 1, 11),
+                                   tgt_assignment(4, 9, 10)])
+    reach = [(r.UserId, r.UnitId, r.AssignedAt) for r in jobs.user_controllers(spark, folder).collect()]
+    assert reach == [(1, 10, TS.replace(tzinfo=None))]  # user 3 owns unit 10 but has no assignment
+    every = sorted(r.Id for r in jobs.controller_user_permissions(spark, folder).collect())
+    assert every == [1, 2, 3]
+    assert "PasswordHash" not in jobs.user_full_info(spark, folder).columns
+
+
+def test_status_from_our_own_run_log(spark, scratch):
+    from mirrorline.sources.tables import read_declared
+    from mirrorline.streaming.status import sync_status
+    folder = small_world(spark, os.path.join(scratch, "in"))
+    root = os.path.join(scratch, "target")
+    assert run_sync(spark, folder, root, folder, NOW).ok
+    bad = small_world(spark, os.path.join(scratch, "bad"),
+                      src_user=rows(USER_DEFAULTS, [dict(UserId=1, Email="a@e.com", PasswordHash=None)]))
+    assert not run_sync(spark, bad, root, folder, NOW).ok
+    r = sync_status(read_declared(spark, root, "sync_run")).first()
+    assert (r.successes, r.running) == (1, False) and "PasswordHash" in r.last_error
