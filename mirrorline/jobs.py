@@ -37,6 +37,8 @@ from mirrorline.spec import TARGETS
 from mirrorline.streaming import continuous, status, user_dedup
 
 RUN_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
+#: Catalog database in which a reset registers the empty target tables.
+TARGET_DATABASE = "mirrorline_target"
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -470,15 +472,15 @@ def migrate_all(spark, folder, now: datetime | None = None):
 def reset_target_schema(spark, folder):
     """Create the six target tables empty in a fresh folder and describe them.
 
-    The tables are registered in the session catalog under their names and the
+    The tables are registered in the catalog database ``mirrorline_target`` and the
     access views are published as temporary views over them.  One row per
     target column: table, column, type, whether it is required, its default,
     its key role, its length limit, whether it is the update stamp, and the
     table's row count (0).
     """
     out = new_run_folder(spark, "reset")
-    sinks.reset_tables(spark, out, register=True)
-    t = Tables(spark, folder, out, overrides={name: spark.table(name) for name in TARGETS})
+    sinks.reset_tables(spark, out, database=TARGET_DATABASE)
+    t = Tables(spark, folder, out, overrides={name: spark.table(f"{TARGET_DATABASE}.{name}") for name in TARGETS})
     views.register_views(spark, t["tgt_user"], t["tgt_assignment"], t["tgt_controller"])
     rows = []
     for name, spec in TARGETS.items():

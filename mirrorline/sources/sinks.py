@@ -51,20 +51,23 @@ def append_load(spark: SparkSession, df: DataFrame, folder: str, name: str, now:
     return spark.read.parquet(path).count()
 
 
-def reset_tables(spark: SparkSession, folder: str, register: bool = False) -> dict[str, str]:
+def reset_tables(spark: SparkSession, folder: str, database: str | None = None) -> dict[str, str]:
     """Create the six target tables empty, with their declared schemas, in ``folder``.
 
-    With ``register`` each table is also dropped from and recreated in the
-    session catalog under its name, as an external Parquet table at its folder.
+    With ``database`` each table is also dropped from and recreated in that
+    catalog database (created if needed, located in ``folder``) as an external
+    Parquet table at its folder, so SQL users can name it.
     """
     paths = {}
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(folder, '_catalog')}'")
     for name, spec in TARGETS.items():
         path = table_path(folder, name)
         spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
         paths[name] = path
-        if register:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.catalog.createTable(name, path=path, source="parquet", schema=spec.schema)
+        if database:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=spec.schema)
     return paths
 
 
