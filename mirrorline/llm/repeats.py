@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.llm.spans import replace_spans
 from mirrorline.llm.words import find_words, mixed, slices, span_hashes, word_hashes
+from mirrorline.session import new_run_folder
 
 MIN_WORDS = 30
 UNIT = "array<struct<high bigint, low bigint, unit int, words int, start int, end int>>"
@@ -67,7 +68,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "unit")
     kept = (units.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
             .where(~F.col("kept").eqNullSafe(F.col("last"))).select("high", "low", "kept"))
-    later = units.join(kept, ["high", "low"]).where(~place.eqNullSafe(F.col("kept")))
+    # Written first: a join with the grouping itself would keep its partitions, of which Spark can't split the large ones.
+    folder = f"{new_run_folder(docs.sparkSession, 'repeats')}/kept"
+    kept.write.parquet(folder)
+    later = units.join(docs.sparkSession.read.parquet(folder), ["high", "low"]).where(~place.eqNullSafe(F.col("kept")))
     later = later.select("doc_id", "unit", "words", "start", "end", F.col("kept.doc_id").alias("kept_in")).distinct()
     run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     return (later.withColumn("run", run).groupBy("doc_id", "run")
