@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from mirrorline.llm.neighbours import in_ranges
 
 #: Bytes: no cut before the least, a cut at the most, and easier cuts from the usual length on.
-LEAST, USUAL, MOST = 16, 48, 192
+LEAST, USUAL, MOST = 8, 24, 96
 #: Low bits that must be zero for a cut, before and after the usual length.
-STRICT, EASY = 7, 4
+STRICT, EASY = 6, 3
 #: A fixed random number for each byte.
 GEAR = np.random.RandomState(7).randint(0, 1 << 32, 256, dtype=np.uint32)
 
