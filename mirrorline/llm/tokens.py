@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The same with white space as Unicode has it; ``\s`` of this library also takes four separators.
 PIECE = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
 #: Words a worker keeps the ids of.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 def byte_characters() -> list[str]:
@@ -122,8 +122,9 @@ def encode(text: Column, model: str) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         own, ids, ends = codec(model), [], []
         for t in texts:
-            ids.append(_ids(own.encode(t.as_py() or "")))
-            ends.append(own.ends(ids[-1], own.decode(ids[-1]))[0])
+            found = _ids(own.encode(t.as_py() or ""))
+            ids.append(found.astype(np.int32))
+            ends.append(own.ends(found, own.decode(found))[0].astype(np.int32))
         return pa.StructArray.from_arrays([_lists(ids), _lists(ends)], ["ids", "ends"])
 
     return encoded(text)
