@@ -58,9 +58,10 @@ def first_non_empty(*cols) -> Column:
 def normalize_key(col) -> Column:
     """Matching key of an email: lower-cased, then stripped of :data:`WHITESPACE`.
 
-    Only used to match rows; the stored value stays raw.
+    Only used to match rows; the stored value stays raw.  Letters are lowered by
+    Unicode's own rules, so keys don't depend on the locale of the machine.
     """
-    return strip_whitespace(F.lower(_col(col)))
+    return strip_whitespace(F.lower(F.collate(_col(col), "UNICODE")).cast("string"))
 
 
 def split_tags(col, sep: str = ",") -> Column:

@@ -32,7 +32,7 @@ from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import new_run_folder
 from mirrorline.sources import sinks
 from mirrorline.sources.landing import land_sources
-from mirrorline.sources.tables import Tables, read_declared
+from mirrorline.sources.tables import Tables, read_declared, table_path
 from mirrorline.spec import TARGETS
 from mirrorline.streaming import continuous, status, user_dedup
 
@@ -596,7 +596,7 @@ def continuous_sync(spark, folder):
 def streaming_user_dedup(spark, folder):
     """Per-email winners maintained by a streaming aggregation over the user extract."""
     work = new_run_folder(spark, "user-dedup")
-    return user_dedup.run_to_end(spark, folder, work, file_glob="src_user.parquet")
+    return user_dedup.run_to_end(spark, table_path(folder, "src_user"), work)
 
 
 def sync_status(spark, folder):
@@ -650,3 +650,28 @@ def sync_dry_run(spark, folder, now: datetime | None = None):
     return plan.summary().join(per_table, "table_name", "left").select(
         "table_name", "inserted", "updated", "deleted", "rows_after",
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+
+
+# --- upkeep -----------------------------------------------------------------
+
+def run_folder_retention(spark, folder):
+    """Run folders older than the last five successful runs, for an operator to free."""
+    return status.expired_folders(spark.read.parquet(table_path(folder, "run_folder")),
+                                  read_declared(spark, folder, "sync_run"))
+
+
+def missing_companies(spark, folder):
+    """Companies that source users name but the target lacks, with what hangs on them.
+
+    A sync adds no companies, so their controllers stay without one until somebody does.
+    """
+    t = _t(spark, folder)
+    named = t["src_user"].where(_nonzero("CompanyId"))
+    managed = controllers.with_manager(t["src_controller"], t["src_user"]).where(_nonzero("manager_company_id"))
+    rows = (named.groupBy("CompanyId").agg(F.count(F.lit(1)).alias("users"))
+            .join(t["tgt_company"].select("CompanyId"), "CompanyId", "left_anti"))
+    return (rows.join(managed.groupBy(F.col("manager_company_id").alias("CompanyId")).agg(F.count(F.lit(1)).alias("controllers")),
+                      "CompanyId", "left")
+            .join(companies.from_users(t["src_user"]).select("CompanyId", "ManagerId", "CompanyName"), "CompanyId", "left")
+            .select("CompanyId", "users", F.coalesce("controllers", F.lit(0)).cast("bigint").alias("controllers"),
+                    "ManagerId", "CompanyName"))

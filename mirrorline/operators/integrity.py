@@ -80,20 +80,3 @@ def set_null_on_delete(child: DataFrame, fk: str, deleted: DataFrame, pk: str,
         out = out.withColumnRenamed("_gone", changed_as)
         return out.drop("_gone_pk")
     return out.drop("_gone", "_gone_pk")
-
-
-#: Largest key set broadcast to every executor (about 8 bytes per key plus the
-#: hash table); above it the join shuffles both sides instead.
-BROADCAST_MAX_KEYS = 2_000_000
-
-
-def bounded_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast of ``keys`` only once its row count is proven under the bound.
-
-    The key set is cached and counted first (it is reused by the join that
-    follows); beyond the bound it is returned as is and the join shuffles.
-    """
-    limit = max_rows if max_rows is not None else int(
-        keys.sparkSession.conf.get("mirrorline.broadcast.maxKeys", str(BROADCAST_MAX_KEYS)))
-    cached = keys.persist()
-    return F.broadcast(cached) if cached.count() <= limit else cached

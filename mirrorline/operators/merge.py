@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 SRC, TGT = "_s", "_t"
 
+from mirrorline.session import materialize
+
 
 def align(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Full outer join on ``key``.
@@ -133,9 +135,11 @@ def assign_ids(rows: DataFrame, col: str, start: DataFrame, order: Sequence[Colu
     task.  ``order`` must be a total order for the ids to be reproducible.
     """
     n = partitions or max(1, rows.sparkSession.sparkContext.defaultParallelism)
-    spread = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    # Range partitioning samples its bounds anew each time it runs, so the places are
+    # fixed once, before they are both counted and used.
+    spread = materialize(rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     counts = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

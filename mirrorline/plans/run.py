@@ -39,11 +39,14 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
     under ``root`` (``initial_target`` before the first run).  The sources are
     landed once into the run folder; the shared intermediates (dedup winners
     and the three mirrors) are checkpointed, all six next states are validated,
-    then written to the run folder, and the run is logged.  A failed run is logged with its error and changes nothing.
+    then written to the run folder, and the run is logged.  The log holds the run from its start on.
+    A failed run is logged with its error and changes nothing; errors other than
+    broken rules and schemas are raised after that.
     """
     started = datetime.now(timezone.utc)
     current, run_id, _ = sinks.current_state(spark, root, initial_target)
     out = output or os.path.join(root, "runs", f"run-{run_id}")
+    sinks.record_run(spark, root, run_id, started, None, None, None, None, snapshot_id)
     try:
         _, landed = land_sources(spark, source_folder, os.path.join(out, "landed"), os.path.join(out, "set_aside"))
         tables = Tables(spark, source_folder, current, overrides=landed)
@@ -62,11 +65,14 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
         sinks.write_run(states, out)
         sinks.write_next_ids(next_ids(states["tgt_company"], states["tgt_assignment"]), out)
         summary = materialize(plan.summary())
-    except (ValidationError, SchemaError) as err:
-        sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), False, str(err), None,
-                         snapshot_id)
-        return RunRecord(run_id, False, None, str(err), None)
-    sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), True, None, out, snapshot_id)
+    except Exception as err:
+        expected = isinstance(err, (ValidationError, SchemaError))
+        error = str(err) if expected else f"{type(err).__name__}: {err}"
+        sinks.record_run(spark, root, run_id, started, datetime.now(timezone.utc), False, error, None, snapshot_id)
+        if not expected:
+            raise
+        return RunRecord(run_id, False, None, error, None)
+    sinks.record_run(spark, root, run_id, started, datetime.now(timezone.utc), True, None, out, snapshot_id)
     return RunRecord(run_id, True, out, None, summary)
 
 

@@ -73,8 +73,8 @@ class SyncPlan:
 
     @cached_property
     def removed_user_keys(self) -> DataFrame:
-        """``removed_users``, broadcast to the cascades when its size is proven small."""
-        return integrity.bounded_broadcast(self.removed_users)
+        """``removed_users`` as the cascades join it; adaptive execution picks the join from its size."""
+        return self.removed_users
 
     # companies -----------------------------------------------------------
     @cached_property
@@ -120,7 +120,7 @@ class SyncPlan:
         """
         tgt = self.tables["tgt_assignment"].select("Id", "UserId", "UnitId")
         by_user = integrity.cascaded(tgt, "UserId", self.removed_user_keys, "UserId")
-        by_unit = integrity.cascaded(tgt, "UnitId", integrity.bounded_broadcast(self.removed_units), "UnitId")
+        by_unit = integrity.cascaded(tgt, "UnitId", self.removed_units, "UnitId")
         return by_user.select("Id").unionByName(by_unit.select("Id")).distinct()
 
     @cached_property

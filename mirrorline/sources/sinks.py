@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.spec import SYNC_RUN, TARGETS
-from mirrorline.sources.tables import table_path
+from mirrorline.spec import TARGETS
+from mirrorline.sources.tables import path_exists, table_path
 
 RUN_LOG = "sync_run"
 #: The run log holds the declared run columns plus the folder a successful run wrote.
@@ -41,9 +41,9 @@ def append_load(spark: SparkSession, df: DataFrame, folder: str, name: str, now:
     spec = TARGETS[name]
     rows = apply_defaults(df, spec, now)
     path = table_path(folder, name)
-    try:
+    if path_exists(spark, path):
         current = spark.read.schema(spec.schema).parquet(path)
-    except Exception:
+    else:
         current = spark.createDataFrame([], spec.schema)
     checks = state_violations(spark, {name: current.unionByName(rows)}, {name: spec}, check_references=False)
     raise_if_violated(checks, f"load into {name}")
@@ -105,22 +105,22 @@ def run_log_path(root: str) -> str:
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The run log, one row a run; None before the first run.  An unreadable log raises."""
     path = run_log_path(root)
-    try:
-        return spark.read.schema(RUN_LOG_DDL).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    return spark.read.parquet(path).select(*[c.split()[0] for c in RUN_LOG_DDL.split(", ")])
 
 
-def append_run(spark: SparkSession, root: str, run_id: int, started_at: datetime, finished_at: datetime | None,
+def record_run(spark: SparkSession, root: str, run_id: int, started_at: datetime, finished_at: datetime | None,
                ok: bool | None, error: str | None, output: str | None, snapshot_id: int | None = None) -> None:
-    """Append one row to the run log.  A successful row commits its output folder."""
-    row = [(run_id, started_at, finished_at, ok, error, output, snapshot_id)]
-    spark.createDataFrame(row, RUN_LOG_DDL).coalesce(1).write.mode("append").parquet(run_log_path(root))
-
+    """Write a run's row: without finish at its start, in place of that at its end.
 
-def run_log_as_declared(log: DataFrame) -> DataFrame:
-    return log.select(*[f.name for f in SYNC_RUN.fields])
+    The row of a successful run commits its output folder.
+    """
+    row = [(run_id, started_at, finished_at, ok, error, output, snapshot_id)]
+    (spark.createDataFrame(row, RUN_LOG_DDL).withColumn("run", F.col("run_id")).coalesce(1)
+     .write.partitionBy("run").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(run_log_path(root)))
 
 
 def current_state(spark: SparkSession, root: str, initial: str) -> tuple[str, int, int | None]:

@@ -29,6 +29,12 @@ DECLARED: dict[str, T.StructType] = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its own store; a store that can't be read raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 class SchemaError(ValueError):
     """A table lacks a declared column or holds one of an unreadable type."""
 

@@ -14,8 +14,10 @@ consumed, so a restart resumes where it stopped.
 
 from __future__ import annotations
 
+import logging
 import os
-from datetime import datetime, timezone
+import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from mirrorline.sources import sinks
 
 MANIFEST_DDL = "snapshot_id bigint, path string, taken_at timestamp"
 INTERVAL = "120 seconds"
+RETRY_SECONDS = 120.0
+
+log = logging.getLogger(__name__)
 
 
 def announce_snapshot(spark: SparkSession, manifest_folder: str, snapshot_id: int, path: str,
@@ -34,7 +39,7 @@ def announce_snapshot(spark: SparkSession, manifest_folder: str, snapshot_id: in
      .write.mode("append").json(manifest_folder))
 
 
-def _apply_batch(root: str, initial_target: str, allow_empty: bool):
+def _apply_batch(root: str, initial_target: str, allow_empty: bool, manifest_folder: str, retry_seconds: float | None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # One small row per announced snapshot reaches the driver.
@@ -42,31 +47,39 @@ def _apply_batch(root: str, initial_target: str, allow_empty: bool):
         if not newest:
             return
         snap = newest[0]
-        _, _, last_applied = sinks.current_state(spark, root, initial_target)
-        if last_applied is not None and snap["snapshot_id"] <= last_applied:
-            return
-        started = datetime.now(timezone.utc)
-        try:
-            run_sync(spark, snap["path"], root, initial_target, now=snap["taken_at"],
-                     snapshot_id=snap["snapshot_id"],
-                     output=os.path.join(root, "runs", f"snapshot-{snap['snapshot_id']}"), allow_empty=allow_empty)
-        except Exception as err:
-            # Any other failure (unreadable files, a lost source) is logged as a
-            # failed run; the previous state stays current and the stream goes on.
-            _, run_id, _ = sinks.current_state(spark, root, initial_target)
-            sinks.append_run(spark, root, run_id, started, datetime.now(timezone.utc), False,
-                             f"{type(err).__name__}: {err}"[:2000], None, snap["snapshot_id"])
+        while True:
+            # A run log that can't be read ends the stream: without it the current state is unknown.
+            _, _, last_applied = sinks.current_state(spark, root, initial_target)
+            if last_applied is not None and snap["snapshot_id"] <= last_applied:
+                return
+            try:
+                run_sync(spark, snap["path"], root, initial_target, now=snap["taken_at"], snapshot_id=snap["snapshot_id"],
+                         output=os.path.join(root, "runs", f"snapshot-{snap['snapshot_id']}"), allow_empty=allow_empty)
+            except Exception:
+                # The run log has the error; the previous state stays current and the stream goes on.
+                log.exception("sync of snapshot %s failed", snap["snapshot_id"])
+            if retry_seconds is None or _superseded(spark, manifest_folder, snap["snapshot_id"]):
+                return
+            time.sleep(retry_seconds)
     return apply
 
 
+def _superseded(spark: SparkSession, manifest_folder: str, snapshot_id: int) -> bool:
+    newest = spark.read.schema(MANIFEST_DDL).json(manifest_folder).agg(F.max("snapshot_id")).first()[0]
+    return newest is not None and newest > snapshot_id
+
+
 def start(spark: SparkSession, manifest_folder: str, root: str, initial_target: str, interval: str = INTERVAL,
-          available_now: bool = False, allow_empty: bool = False):
+          available_now: bool = False, allow_empty: bool = False, retry_seconds: float = RETRY_SECONDS):
     """Start the continuous sync; returns the streaming query.
 
-    Micro-batches run one after another, so at most one sync is active.
+    Micro-batches run one after another, so at most one sync is active.  A failed
+    snapshot is tried again every ``retry_seconds`` until it succeeds or a newer one
+    is announced; with ``available_now`` each snapshot is tried once.
     """
     stream = spark.readStream.schema(MANIFEST_DDL).json(manifest_folder)
-    writer = (stream.writeStream.foreachBatch(_apply_batch(root, initial_target, allow_empty))
+    writer = (stream.writeStream.foreachBatch(_apply_batch(
+        root, initial_target, allow_empty, manifest_folder, None if available_now else retry_seconds))
               .option("checkpointLocation", os.path.join(root, "_stream_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -26,3 +26,17 @@ def sync_status(run_log: DataFrame) -> DataFrame:
         F.when(~F.col("_last_finished.ok"), F.col("_last_finished.error")).alias("last_error"),
         "running",
     )
+
+
+def expired_folders(folders: DataFrame, run_log: DataFrame, keep_runs: int = 5) -> DataFrame:
+    """Run folders from before the last ``keep_runs`` successful runs; nothing is deleted.
+
+    A kept run's folder is never listed, whatever the storage's clock says, nor is one
+    that no run made.  With fewer successful runs there are none.
+    """
+    kept = (run_log.where("ok").select("run_id", "started_at").distinct()
+            .orderBy(F.desc("started_at"), F.desc("run_id")).limit(keep_runs))
+    bounds = kept.agg(F.count(F.lit(1)).alias("runs"), F.min("started_at").alias("first"))
+    cut_off = bounds.select(F.when(F.col("runs") == keep_runs, F.col("first"))).scalar()
+    return (folders.where(F.col("run_id").isNotNull() & (F.col("created_at") < cut_off))
+            .join(kept.select("run_id"), "run_id", "left_anti").select("folder", "run_id", "created_at", "bytes"))

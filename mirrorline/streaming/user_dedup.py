@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.plans import users
+from mirrorline.sources.tables import path_exists
 from mirrorline.spec import SRC_USER
 
 WINNER_COLUMNS = ["UserId", "Email"]
@@ -30,19 +31,22 @@ def winners_stream(src_stream: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_folder: str, out_folder: str, checkpoint: str,
-          file_glob: str = "src_user*.parquet", available_now: bool = True, max_files: int | None = None):
-    """Stream user files from ``source_folder`` and keep the winners in ``out_folder``.
+          file_glob: str | None = None, available_now: bool = True, max_files: int | None = None):
+    """Stream user files from ``source_folder``, a table or a folder of files, and keep the winners in ``out_folder``.
 
     The state holds one row per email key, so it grows with the number of
     distinct addresses; the RocksDB state store keeps it off the JVM heap.  The
     provider is fixed when a checkpoint is first created.
     """
-    if not os.path.exists(checkpoint) and spark.conf.get(STATE_STORE_CONF, None) in (None, "", DEFAULT_STORE):
+    if not path_exists(spark, checkpoint) and spark.conf.get(STATE_STORE_CONF, None) in (None, "", DEFAULT_STORE):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
-    reader = spark.readStream.schema(SRC_USER).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(SRC_USER)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    src = reader.parquet(source_folder)
+    # As a pattern, a path may name a single file as well as a folder of them.
+    src = reader.parquet(f"{source_folder[:-1]}[{source_folder[-1]}]")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch owns one folder, written with overwrite, so a batch
@@ -63,7 +67,7 @@ def current_winners(spark: SparkSession, out_folder: str) -> DataFrame:
     return latest.select("email_key", "_w.UserId", "_w.Email", "_w.candidates")
 
 
-def run_to_end(spark: SparkSession, source_folder: str, work_folder: str, file_glob: str = "src_user*.parquet",
+def run_to_end(spark: SparkSession, source_folder: str, work_folder: str, file_glob: str | None = None,
                max_files: int | None = None) -> DataFrame:
     q = start(spark, source_folder, os.path.join(work_folder, "winners"), os.path.join(work_folder, "checkpoint"),
               file_glob=file_glob, available_now=True, max_files=max_files)

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("src_user", "src_controller", "src_assignment", "manual_company", "tgt_user", "tgt_company",
-          "tgt_controller", "tgt_assignment", "tgt_identity", "tgt_mfa_factor", "sync_run")
+          "tgt_controller", "tgt_assignment", "tgt_identity", "tgt_mfa_factor", "sync_run", "run_folder")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
