@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from mirrorline.functions import (
 )
 from mirrorline.operators import integrity, merge
 from mirrorline.operators.dedup import distinct_rows
+from mirrorline.operators.validate import ValidationError
 from mirrorline.plans import assignments, checks, companies, controllers, migrate, users, views
-from mirrorline.plans.run import empty_summary, run_sync
+from mirrorline.plans.run import check_state, empty_summary, run_sync, stored_state
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import new_run_folder
 from mirrorline.sources import sinks
@@ -49,6 +51,30 @@ def _plan(spark: SparkSession, folder: str, now: datetime | None = None, **kw) -
     return SyncPlan(_t(spark, folder), now or RUN_TIME, **kw)
 
 
+def _load(spark: SparkSession, folder: str, step: str, now: datetime | None = None) -> DataFrame:
+    """Run one migration step into a fresh folder and return the rows it built.
+
+    The folder gets the table if every row keeps the rules, and else the report of those
+    that don't.
+    """
+    out = new_run_folder(spark, "migrate-step")
+    sinks.reset_tables(spark, out)
+    tables = _t(spark, folder)
+    return spark.read.parquet(migrate.run_step(spark, tables, step, out, now or RUN_TIME, tables).built)
+
+
+def _checked(spark: SparkSession, state: DataFrame, name: str) -> DataFrame:
+    """A table's next state, written to a fresh folder if it keeps the rules, or else the broken rules there."""
+    out, state = new_run_folder(spark, "next-table"), stored_state(spark, state, name)
+    try:
+        check_state(spark, state, name)
+        sinks.write_run({name: state}, out)
+    except ValidationError as err:
+        spark.createDataFrame(list(err.counts.items()), "rule string, violations bigint").write.parquet(
+            os.path.join(out, "_report"))
+    return state
+
+
 # --- column rules -----------------------------------------------------------
 
 def email_match_keys(spark, folder):
@@ -183,19 +209,19 @@ def user_change_set(spark, folder):
 
 def sync_users(spark, folder, now: datetime | None = None):
     """Next user state: winners upserted by id, users that left the source deleted."""
-    return merge.next_state(_plan(spark, folder, now).users_mirror)
+    return _checked(spark, merge.next_state(_plan(spark, folder, now).users_mirror), "tgt_user")
 
 
 def user_upsert(spark, folder, now: datetime | None = None):
     """Winners upserted; no user is deleted."""
     t = _t(spark, folder)
     winners = users.dedup_by_email(t["src_user"])
-    return users.upsert_users(winners, t["tgt_user"], now or RUN_TIME).drop("action")
+    return _checked(spark, users.upsert_users(winners, t["tgt_user"], now or RUN_TIME), "tgt_user")
 
 
 def quiet_resync(spark, folder, now: datetime | None = None):
     """User sync that re-stamps a matched row only when a value changed."""
-    return merge.next_state(_plan(spark, folder, now, touch="changed").users_mirror)
+    return _checked(spark, merge.next_state(_plan(spark, folder, now, touch="changed").users_mirror), "tgt_user")
 
 
 def user_full_info(spark, folder):
@@ -219,23 +245,25 @@ def manual_company_merge(spark, folder):
     return state
 
 
+def _company_rows(t: Tables) -> DataFrame:
+    return migrate.company_rows(t["src_user"], t["manual_company"])[0]
+
+
 def migrate_companies(spark, folder):
     """Companies a migration loads: production-user winners plus hand-kept rows."""
-    t = _t(spark, folder)
-    rows, _ = migrate.company_rows(t["src_user"], t["manual_company"])
-    return rows
+    return _load(spark, folder, "companies")
 
 
 def company_name_conflicts(spark, folder):
     """Company names missing or shared among the companies a migration would load."""
-    return checks.name_conflicts(migrate_companies(spark, folder))
+    return checks.name_conflicts(_company_rows(_t(spark, folder)))
 
 
 def company_manager_orphans(spark, folder):
     """Migrated companies whose manager is not a migrated user (advisory)."""
     t = _t(spark, folder)
     loaded = migrate.user_rows(t["src_user"])
-    return checks.manager_orphans(migrate_companies(spark, folder), loaded)
+    return checks.manager_orphans(_company_rows(t), loaded)
 
 
 def company_manager_cascade(spark, folder):
@@ -282,8 +310,7 @@ def controller_reference_nulling(spark, folder):
 
 def migrate_controllers(spark, folder):
     """Controllers a migration loads, enriched from the raw manager."""
-    t = _t(spark, folder)
-    return migrate.controller_rows(t["src_controller"], t["src_user"])
+    return _load(spark, folder, "controllers")
 
 
 def controller_change_set(spark, folder):
@@ -295,7 +322,7 @@ def controller_change_set(spark, folder):
 
 def sync_controllers(spark, folder, now: datetime | None = None):
     """Next controller state, dangling owner / company set to NULL."""
-    return merge.next_state(_plan(spark, folder, now).controllers_mirror)
+    return _checked(spark, merge.next_state(_plan(spark, folder, now).controllers_mirror), "tgt_controller")
 
 
 def owner_changes(spark, folder):
@@ -342,12 +369,15 @@ def assignment_orphan_drop(spark, folder):
 
 def migrate_assignments(spark, folder, now: datetime | None = None):
     """Assignments a migration loads, with ranks and strict flags."""
-    return migrate.assignment_rows(read_declared(spark, folder, "src_assignment"), now or RUN_TIME)
+    return _load(spark, folder, "assignments", now)
 
 
 def assignment_change_set(spark, folder):
     """Insert / update / delete per assignment id of the next sync, keys only."""
-    plan = _plan(spark, folder)
+    return _assignment_changes(_plan(spark, folder))
+
+
+def _assignment_changes(plan: SyncPlan) -> DataFrame:
     kept = plan.assignments_kept.select(F.col("SeqKey").alias("Id"))
     j = merge.align(kept, plan.tables["tgt_assignment"].select("Id"), "Id")
     return j.select("Id", merge.action().alias("action"))
@@ -355,7 +385,7 @@ def assignment_change_set(spark, folder):
 
 def sync_assignments(spark, folder, now: datetime | None = None):
     """Next assignment state."""
-    return merge.next_state(_plan(spark, folder, now).assignments_mirror)
+    return _checked(spark, merge.next_state(_plan(spark, folder, now).assignments_mirror), "tgt_assignment")
 
 
 def manual_rank_resets(spark, folder):
@@ -458,7 +488,7 @@ def cascade_user_deletes(spark, folder):
 
 def migrate_users(spark, folder):
     """Users a strict migration loads (no deduplication)."""
-    return migrate.user_rows(read_declared(spark, folder, "src_user"))
+    return _load(spark, folder, "users")
 
 
 def migrate_all(spark, folder, now: datetime | None = None):
@@ -519,58 +549,47 @@ def sync_all(spark, folder, now: datetime | None = None):
 
 
 def sync_run_counts(spark, folder):
-    """Per-stage counts of one sync run."""
+    """Per-stage counts of one sync run: one aggregation per table and stage."""
     plan = _plan(spark, folder)
+    plan.store(new_run_folder(spark, "run-counts"), "winner_ids")
     t = plan.tables
-    cands = users.sync_candidates(t["src_user"])
-    distinct_a = distinct_rows(t["src_assignment"])
-    orphan_free = integrity.keep_referenced(
-        integrity.keep_referenced(distinct_a, "UnitId", t["src_controller"].select("UnitId"), "UnitId"),
-        "UserId", plan.winner_ids, "UserId")
 
-    def one(name, df, expr):
-        return df.agg(expr.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+    def counts(df: DataFrame, **metrics) -> DataFrame:
+        found = df.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in metrics.items()])
+        return found.unpivot([], list(metrics), "metric", "value")
 
-    def act(a):
-        return F.count_if(F.col("action") == F.lit(a))
+    def changes(prefix: str, df: DataFrame) -> DataFrame:
+        return counts(df, **{f"{prefix}_{done}": F.count_if(F.col("action") == a)
+                             for a, done in (("insert", "inserted"), ("update", "updated"), ("delete", "deleted"))})
 
-    n = F.count(F.lit(1))
-    r = plan.controllers_resolved
+    # Whether an assignment has its user and controller depends on the pair alone.
+    pairs = distinct_rows(t["src_assignment"]).groupBy("UserId", "UnitId").agg(F.count("*").alias("rows"))
+    pairs = integrity.flag_referenced(pairs, "UnitId", t["src_controller"], "UnitId", "has_unit")
+    pairs = integrity.flag_referenced(pairs, "UserId", plan.winner_ids, "UserId", "has_user")
+    kept = F.col("has_unit") & F.col("has_user")
+    user_keys = merge.align(plan.winner_ids, t["tgt_user"].select("UserId"), "UserId").select(merge.action().alias("action"))
     parts = [
-        one("users_read", t["src_user"], n), one("users_candidates", cands, n),
-        one("users_winners", plan.winner_ids, n),
-        one("users_inserted", plan.users_mirror, act("insert")),
-        one("users_updated", plan.users_mirror, act("update")),
-        one("users_deleted", plan.users_mirror, act("delete")),
-        one("controllers_read", t["src_controller"], n),
-        one("owners_nulled", r, F.count_if(_nonzero("AccManagerId") & ~F.col("owner_ok"))),
-        one("companies_nulled", r, F.count_if(_nonzero("manager_company_id") & ~F.col("company_ok"))),
-        one("controllers_inserted", plan.controllers_mirror, act("insert")),
-        one("controllers_updated", plan.controllers_mirror, act("update")),
-        one("controllers_deleted", plan.controllers_mirror, act("delete")),
-        one("assignments_read", distinct_a, n),
-        one("assignments_orphaned", distinct_a.join(orphan_free.select("SeqKey"), "SeqKey", "left_anti"), n),
-        one("assignments_kept", plan.assignments_kept, n),
-        one("assignments_inserted", plan.assignments_mirror, act("insert")),
-        one("assignments_updated", plan.assignments_mirror, act("update")),
-        one("assignments_deleted", plan.assignments_mirror, act("delete")),
+        counts(t["src_user"], users_read=F.count("*")),
+        counts(users.sync_candidates(t["src_user"]), users_candidates=F.count("*")),
+        counts(plan.winner_ids, users_winners=F.count("*")),
+        changes("users", user_keys),
+        counts(t["src_controller"], controllers_read=F.count("*")),
+        counts(plan.controllers_resolved, owners_nulled=F.count_if(_nonzero("AccManagerId") & ~F.col("owner_ok")),
+               companies_nulled=F.count_if(_nonzero("manager_company_id") & ~F.col("company_ok"))),
+        changes("controllers", controller_change_set(spark, folder)),
+        counts(pairs, assignments_read=F.sum("rows"), assignments_orphaned=F.sum(F.when(~kept, F.col("rows"))),
+               assignments_duplicate=F.sum(F.when(kept, F.col("rows") - 1)), assignments_kept=F.count_if(kept)),
+        changes("assignments", _assignment_changes(plan)),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.unionByName(_duplicates(orphan_free, plan.assignments_kept))
-
-
-def _duplicates(orphan_free: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows dropped by the newest-per-pair rule: orphan-free rows minus kept rows."""
-    signed = orphan_free.select(F.lit(1).alias("_v")).unionByName(kept.select(F.lit(-1).alias("_v")))
-    return signed.agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("value")).select(
-        F.lit("assignments_duplicate").alias("metric"), "value")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_change_set(spark, folder):
-    """All changes of one sync as rows for a relational loader; next-state rows as JSON."""
+    """Stage all changes of one sync as rows for a relational loader; next-state rows as JSON."""
     plan = _plan(spark, folder)
+    out = new_run_folder(spark, "changes")
+    plan.store(os.path.join(out, "winners"), "winners")
+    plan.winner_ids = plan.winners.select("UserId")
     opts = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     parts = []
     for name, mirrored, key in (("tgt_user", plan.users_mirror, "UserId"),
@@ -580,7 +599,8 @@ def write_change_set(spark, folder):
         parts.append(mirrored.select(
             F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "action",
             F.when(F.col("action") != F.lit("delete"), F.to_json(F.struct(*cols), opts)).alias("row_values")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    sinks.write_changes(reduce(DataFrame.unionByName, parts), os.path.join(out, "staged"))
+    return spark.read.parquet(os.path.join(out, "staged"))
 
 
 def continuous_sync(spark, folder):

@@ -47,10 +47,14 @@ def find_orphans(df: DataFrame, id_col: str, fk: str, parents: DataFrame, pk: st
     """Rows ``(id, reference, value)`` for each dangling reference.
 
     A required reference also dangles when it is NULL (value NULL); a nullable
-    one never does.
+    one never does.  Parents are sought once per distinct reference, so a parent
+    with a large share of the rows costs no more than any other.
     """
-    rows = df if required else df.where(F.col(fk).isNotNull())
-    dangling = rows.join(parents.select(F.col(pk).alias("_pk")), F.col(fk) == F.col("_pk"), "left_anti")
+    missing = key_set(df, fk, "_missing").join(parents.select(F.col(pk).alias("_pk")), F.col("_missing") == F.col("_pk"),
+                                               "left_anti")
+    dangling = df.join(missing, F.col(fk) == F.col("_missing"), "left_semi")
+    if required:
+        dangling = dangling.unionByName(df.where(F.col(fk).isNull()))
     return dangling.select(F.col(id_col), F.lit(reference or fk).alias("reference"),
                            F.col(fk).cast("bigint").alias("value"))
 

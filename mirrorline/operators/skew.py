@@ -7,7 +7,7 @@ at most ``rows / hot_rows`` of them (10^12 rows at the default threshold give
 at most 10^6), so the list is small by construction and is broadcast.  Rows of
 a hot key get a salt from a hash of another column, so they spread over
 ``salts`` tasks, and the dimension row of each hot key is copied once per
-salt.  Other keys keep salt 0 and join as usual.  The salt is a pure function
+salt.  Rows without a key match nothing and are spread likewise.  Other keys keep salt 0 and join as usual.  The salt is a pure function
 of the row, so a retried task sends every row where it went the first time.
 """
 
@@ -58,7 +58,7 @@ def skew_join(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str, how: s
     hot = F.broadcast(hot_keys(big, big_key, hot_rows).withColumn("_is_hot", F.lit(True)))
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in big.columns])
     b = (big.join(hot, F.col(big_key) == F.col("_hot_key"), "left")
-         .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)))
+         .withColumn("_salt", F.when(F.col("_is_hot") | F.col(big_key).isNull(), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)))
          .drop("_hot_key", "_is_hot"))
     d = (dim.join(hot, F.col(dim_key) == F.col("_hot_key"), "left")
          .withColumn("_dsalt", F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mirrorline.operators import integrity
 from mirrorline.operators.dedup import distinct_rows
 from mirrorline.operators.validate import (
-    count_by_constraint, dangling_references, length_rows, not_null_rows, repeated_keys,
+    dangling_references, length_rows, not_null_rows, repeated_keys,
 )
 from mirrorline.spec import TARGETS
 
@@ -126,7 +126,3 @@ def manager_orphans(companies: DataFrame, loaded_users: DataFrame) -> DataFrame:
     """Companies whose non-NULL manager is not a loaded user (advisory)."""
     return integrity.find_orphans(companies, "CompanyId", "ManagerId", loaded_users, "UserId", required=False) \
         .select("CompanyId", F.col("value").alias("ManagerId"))
-
-
-def count_constraints(spark: SparkSession, violations: DataFrame, names) -> DataFrame:
-    return count_by_constraint(spark, violations, names)

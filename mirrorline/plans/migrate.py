@@ -1,16 +1,23 @@
 """The strict one-time migration: reset, then users, companies, controllers, assignments.
 
-Each step builds the rows it would write, validates them against the target's
-constraints, and writes only when every check passes; a failure reports the
+Each step builds its rows once and stores them; the checks, the report and the write
+all read that copy.  It writes only when every check passes; a failure reports the
 violations and leaves the target as the earlier steps left it.  Parents of a
-step are the tables the earlier steps of the same run wrote.
+step are the target's tables as the steps before it left them.
+
+``python -m mirrorline.plans.migrate EXTRACT TARGET`` runs all steps into a new folder,
+``--step users`` (or another) a single one into a folder whose tables exist.  The exit
+status is 1 if a step failed.
 """
 
 from __future__ import annotations
 
+import argparse
 import os
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +26,11 @@ from mirrorline.operators import merge
 from mirrorline.operators.validate import (
     ValidationError, length_rows, not_null_rows, repeated_keys, stored_length,
 )
-from mirrorline.plans import assignments, checks, companies, controllers, users
+from mirrorline.plans import assignments, checks, companies, controllers, users, views
+from mirrorline.session import build_session, new_run_folder
 from mirrorline.sources import sinks
-from mirrorline.spec import ASSIGNMENT, COMPANY, CONTROLLER, USER
+from mirrorline.sources.tables import Tables, table_path
+from mirrorline.spec import CONTROLLER, TARGETS
 
 
 @dataclass
@@ -32,6 +41,8 @@ class StepResult:
     rows_written: int
     error: str | None = None
     detail: dict | None = None
+    #: Folder of the rows that the step built, written or not.
+    built: str | None = None
 
 
 def user_rows(src_user: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def _rules(counts: DataFrame, dup: DataFrame, orphans: DataFrame | None = None)
     return out.where(F.col("rows") > 0)
 
 
-def violation_rows(step: str, rows: DataFrame, parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def violation_rows(step: str, rows: DataFrame) -> dict[str, DataFrame]:
     """The individual violations of a step, one frame per kind, for the step's report."""
     if step == "users":
         return {"not_null": not_null_rows(rows, "tgt_user", "UserId", ["CompanyId", "Email", "Name", "PasswordHash"]),
@@ -140,63 +151,84 @@ def _check(violations: DataFrame, step: str) -> None:
         raise ValidationError(f"{step}: " + ", ".join(f"{k}: {v}" for k, v in sorted(bad.items())), bad)
 
 
-def migrate_all(spark: SparkSession, tables, out_folder: str, now: datetime) -> list[StepResult]:
-    """Reset the target in ``out_folder``, then load each table, stopping at the first failure.
+@dataclass(frozen=True)
+class Step:
+    """The load of one table: its source, its rows, and the broken rules among them."""
+
+    source: str
+    target: str
+    rows: Callable[[Tables, datetime], DataFrame]
+    violations: Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
+
+
+#: In the order in which they must run.
+STEPS = {
+    "users": Step("src_user", "tgt_user", lambda t, now: user_rows(t["src_user"]),
+                  lambda rows, parents: user_violations(rows)),
+    "companies": Step("src_user", "tgt_company", lambda t, now: company_rows(t["src_user"], t["manual_company"])[0],
+                      lambda rows, parents: company_violations(rows)),
+    "controllers": Step("src_controller", "tgt_controller",
+                        lambda t, now: controller_rows(t["src_controller"], t["src_user"]),
+                        lambda rows, parents: controller_violations(rows, parents["tgt_user"], parents["tgt_company"])),
+    "assignments": Step("src_assignment", "tgt_assignment", lambda t, now: assignment_rows(t["src_assignment"], now),
+                        lambda rows, parents: assignment_violations(rows, parents["tgt_user"],
+                                                                    parents["tgt_controller"])),
+}
 
-    Each step validates before it writes, and earlier steps keep what they
-    wrote.  A source with no rows makes its step succeed with nothing written.
+
+def run_step(spark: SparkSession, tables: Tables, name: str, out_folder: str, now: datetime,
+             parents: dict[str, DataFrame] | Tables) -> StepResult:
+    """Load one table into ``out_folder`` if all its rows keep the rules; else report those that don't.
+
+    The report lies under ``_report/<step>/``.  A source without rows loads nothing, and a
+    table that has rows already is not loaded again.
+    """
+    step, position = STEPS[name], list(STEPS).index(name) + 2
+    built = os.path.join(new_run_folder(spark, "migrate-rows"), name)
+    step.rows(tables, now).select(*TARGETS[step.target].columns).write.parquet(built)
+    rows = spark.read.parquet(built)
+    if tables[step.source].isEmpty():
+        return StepResult(name, position, True, 0, built=built)
+    report = os.path.join(out_folder, "_report", name)
+    orphans = orphan_rows(name, rows, parents)
+    if orphans is not None:
+        # Every orphan is listed before the step decides, as an operator expects to see them all.
+        orphans.write.parquet(os.path.join(report, "orphans"))
+    try:
+        _check(step.violations(rows, parents), name)
+        count = sinks.load_empty_table(spark, rows, out_folder, step.target)
+    except ValidationError as err:
+        for kind, frame in violation_rows(name, rows).items():
+            frame.write.parquet(os.path.join(report, kind))
+        return StepResult(name, position, False, 0, str(err), built=built)
+    detail = None
+    if name == "companies":
+        # Hand-kept rows that lose to an existing id are attempted but not inserted.
+        detail = {"manual_attempted": tables["manual_company"].count(),
+                  "manual_inserted": count - companies.company_winners(tables["src_user"]).count()}
+    return StepResult(name, position, True, count, detail=detail, built=built)
+
+
+def migrate_all(spark: SparkSession, tables: Tables, out_folder: str, now: datetime) -> list[StepResult]:
+    """Create the target in ``out_folder``, then load each table, stopping at the first failure.
+
+    Earlier steps keep what they wrote.  The access views are published over the new
+    tables, empty at first and again over what was loaded.
     """
     results = [StepResult("reset", 1, True, 0)]
     sinks.reset_tables(spark, out_folder)
 
-    def written(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(out_folder, f"{name}.parquet"))
-
-    steps = (
-        ("users", lambda: (user_rows(tables["src_user"]), None), USER, "tgt_user", "src_user"),
-        ("companies", lambda: (company_rows(tables["src_user"], tables["manual_company"])[0], None), COMPANY,
-         "tgt_company", "src_user"),
-        ("controllers", lambda: (controller_rows(tables["src_controller"], tables["src_user"]), None), CONTROLLER,
-         "tgt_controller", "src_controller"),
-        ("assignments", lambda: (assignment_rows(tables["src_assignment"], now), None), ASSIGNMENT,
-         "tgt_assignment", "src_assignment"),
-    )
-    for position, (step, build, spec, target, source) in enumerate(steps, start=2):
-        if tables[source].isEmpty():
-            results.append(StepResult(step, position, True, 0))
-            continue
-        rows, _ = build()
-        detail = None
-        if step == "companies":
-            _, added = company_rows(tables["src_user"], tables["manual_company"])
-            counts = (tables["manual_company"].select(F.lit(True).alias("_a"))
-                      .unionByName(added.select(F.lit(False).alias("_a")))
-                      .agg(F.count_if("_a").alias("attempted"), F.count_if(~F.col("_a")).alias("inserted")).first())
-            # Hand-kept rows that lose to an existing id are attempted but not inserted.
-            detail = {"manual_attempted": counts["attempted"], "manual_inserted": counts["inserted"]}
-        parents = {n: written(n) for n in ("tgt_user", "tgt_company", "tgt_controller")}
-        report = os.path.join(out_folder, "_report", step)
-        orphans = orphan_rows(step, rows, parents)
-        if orphans is not None:
-            # Every orphan is listed before the step decides, as the load prints them.
-            orphans.write.mode("overwrite").parquet(os.path.join(report, "orphans"))
-        try:
-            if step == "users":
-                _check(user_violations(rows), step)
-            elif step == "companies":
-                _check(company_violations(rows), step)
-            elif step == "controllers":
-                _check(controller_violations(rows, written("tgt_user"), written("tgt_company")), step)
-            else:
-                _check(assignment_violations(rows, written("tgt_user"), written("tgt_controller")), step)
-        except ValidationError as err:
-            for kind, frame in violation_rows(step, rows, parents).items():
-                frame.write.mode("overwrite").parquet(os.path.join(report, kind))
-            results.append(StepResult(step, position, False, 0, str(err)))
+    def written() -> dict[str, DataFrame]:
+        found = {n: spark.read.parquet(table_path(out_folder, n)) for n in TARGETS}
+        views.register_views(spark, found["tgt_user"], found["tgt_assignment"], found["tgt_controller"])
+        return found
+
+    for name in STEPS:
+        results.append(run_step(spark, tables, name, out_folder, now, written()))
+        if not results[-1].ok:
             break
-        count = sinks.replace_table(spark, rows.select(*spec.columns), out_folder, target)
-        results.append(StepResult(step, position, True, count, detail=detail))
-    sinks.write_next_ids(next_ids(written("tgt_company"), written("tgt_assignment")), out_folder)
+    loaded = written()
+    sinks.write_next_ids(next_ids(loaded["tgt_company"], loaded["tgt_assignment"]), out_folder)
     return results
 
 
@@ -205,3 +237,25 @@ def next_ids(tgt_company: DataFrame, tgt_assignment: DataFrame) -> DataFrame:
     return (merge.next_id(tgt_company, "CompanyId").select(F.lit("tgt_company").alias("table_name"), "next_id")
             .unionByName(merge.next_id(tgt_assignment, "Id")
                          .select(F.lit("tgt_assignment").alias("table_name"), "next_id")))
+
+
+def main(arguments: list[str] | None = None) -> int:
+    """Run the migration from the command line; 1 if a step failed."""
+    parser = argparse.ArgumentParser(prog="python -m mirrorline.plans.migrate")
+    parser.add_argument("extract", help="folder of the source tables")
+    parser.add_argument("target", help="folder of the target tables")
+    parser.add_argument("--step", choices=STEPS, help="run this step alone")
+    chosen = parser.parse_args(arguments)
+    spark, now = build_session(), datetime.now(timezone.utc)
+    tables = Tables(spark, chosen.extract, chosen.target)
+    if chosen.step:
+        results = [run_step(spark, tables, chosen.step, chosen.target, now, tables)]
+    else:
+        results = migrate_all(spark, tables, chosen.target, now)
+    for r in results:
+        print(r.step, f"{r.rows_written} rows" if r.ok else f"failed: {r.error}")
+    return int(not all(r.ok for r in results))
+
+
+if __name__ == "__main__":
+    sys.exit(main())

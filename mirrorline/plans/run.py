@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mirrorline.operators.validate import ValidationError, raise_if_violated, state_violations
 from mirrorline.plans.migrate import next_ids
 from mirrorline.plans.sync import SyncPlan
-from mirrorline.session import materialize
+from mirrorline.session import new_run_folder
 from mirrorline.sources import sinks
 from mirrorline.sources.landing import land_sources
 from mirrorline.sources.tables import SchemaError, Tables, table_path
@@ -38,7 +38,7 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
     The current state is the folder of the latest successful run in the run log
     under ``root`` (``initial_target`` before the first run).  The sources are
     landed once into the run folder; the shared intermediates (dedup winners
-    and the three mirrors) are checkpointed, all six next states are validated,
+    and the three mirrors) are stored there too, all six next states are validated,
     then written to the run folder, and the run is logged.  The log holds the run from its start on.
     A failed run is logged with its error and changes nothing; errors other than
     broken rules and schemas are raised after that.
@@ -52,19 +52,16 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
         tables = Tables(spark, source_folder, current, overrides=landed)
         plan = SyncPlan(tables, now, company_policy=company_policy, touch=touch, allow_empty=allow_empty)
         plan.check_not_empty()
-        # Shared intermediates are computed once and their lineage cut.
-        plan.__dict__["winners"] = materialize(plan.winners)
-        plan.__dict__["winner_ids"] = plan.winners.select("UserId")
-        plan.__dict__["removed_users"] = materialize(plan.removed_users)
-        plan.__dict__["removed_units"] = materialize(plan.removed_units)
-        plan.__dict__["users_mirror"] = materialize(plan.users_mirror)
-        plan.__dict__["controllers_mirror"] = materialize(plan.controllers_mirror)
-        plan.__dict__["assignments_mirror"] = materialize(plan.assignments_mirror)
+        staged = os.path.join(out, "staged")
+        plan.store(staged, "winners")
+        plan.winner_ids = plan.winners.select("UserId")
+        plan.store(staged, "removed_users", "removed_units", "users_mirror", "controllers_mirror", "assignments_mirror")
         states = plan.next_states()
         plan.validate(states)
         sinks.write_run(states, out)
         sinks.write_next_ids(next_ids(states["tgt_company"], states["tgt_assignment"]), out)
-        summary = materialize(plan.summary())
+        plan.summary().coalesce(1).write.parquet(os.path.join(out, "summary"))
+        summary = spark.read.parquet(os.path.join(out, "summary"))
     except Exception as err:
         expected = isinstance(err, (ValidationError, SchemaError))
         error = str(err) if expected else f"{type(err).__name__}: {err}"
@@ -87,17 +84,28 @@ def write_state(spark: SparkSession, state: DataFrame, name: str, out: str,
     NOT NULL, length and key rules are always checked; references are checked
     against ``parents`` when given.  A violation raises
     :class:`~mirrorline.operators.validate.ValidationError` with the counts per
-    rule, before anything is written.
+    rule, before the table is written.
     """
-    spec = TARGETS[name]
-    state = materialize(state.select(*spec.columns))
+    state = stored_state(spark, state, name)
+    check_state(spark, state, name, parents)
+    state.write.parquet(table_path(out, name))
+    return spark.read.parquet(table_path(out, name)).count()
+
+
+def stored_state(spark: SparkSession, state: DataFrame, name: str) -> DataFrame:
+    """A next state computed once, for its checks, its write and whoever reads it."""
+    path = table_path(new_run_folder(spark, "next-state"), name)
+    state.select(*TARGETS[name].columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def check_state(spark: SparkSession, state: DataFrame, name: str, parents: dict[str, DataFrame] | None = None) -> None:
+    """Raise if the state of table ``name`` breaks a rule."""
     states = {name: state, **(parents or {})}
     specs = {n: TARGETS[n] for n in states}
     counts = state_violations(spark, states, specs, check_references=bool(parents))
     own = counts.where(F.col("constraint_name").startswith(name + "."))
     raise_if_violated(own, f"next state of {name}")
-    state.write.mode("overwrite").parquet(table_path(out, name))
-    return spark.read.parquet(table_path(out, name)).count()
 
 
 def sync_table(spark: SparkSession, folder: str, name: str, out: str, now: datetime, mode: str = "mirror",

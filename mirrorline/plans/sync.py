@@ -11,6 +11,7 @@ run.  A failed run writes nothing that readers follow.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -48,6 +49,13 @@ class SyncPlan:
     allow_empty: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def store(self, folder: str, *names: str) -> None:
+        """Compute the named intermediates once, as Parquet in ``folder``, for all that reads them later."""
+        for name in names:
+            path = os.path.join(folder, name)
+            getattr(self, name).write.parquet(path)
+            setattr(self, name, self.tables.spark.read.parquet(path))
+
     @property
     def now_col(self):
         return F.lit(self.now).cast("timestamp")

@@ -127,8 +127,3 @@ def upsert_users(winners: DataFrame, tgt_user: DataFrame, now: datetime) -> Data
     rows = sync_rows(winners, now)
     return merge.upsert(rows, tgt_user.select(*USER.columns), "UserId", keep=SYNC_KEEPS, stamp="UpdatedAt",
                         now=F.lit(now).cast("timestamp"))
-
-
-def removed_users(winners: DataFrame, tgt_user: DataFrame) -> DataFrame:
-    """Target users that are no winner: a sync deletes them."""
-    return tgt_user.select("UserId").join(winner_ids(winners), "UserId", "left_anti")

@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Adaptive execution re-plans joins from run-time
@@ -92,11 +91,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def cache(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate for reuse within one action chain.
-
-    Cached blocks that are lost with an executor are recomputed from lineage.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

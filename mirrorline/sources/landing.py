@@ -1,16 +1,16 @@
 """Land the source extracts once per run.
 
-Each extract is read once with its declared schema.  Rows without a key and
-identical repeats are set aside; the landed copy is written to the run's
-folder, and every later step of the run reads only that copy, so all steps see
-the same moment of the source.
+Each extract is read once with its declared schema and written to the run's folder:
+every distinct row once, with the number of its copies.  Counts, the rows set aside
+and every later step of the run come from that written copy, so all see the same
+moment of the source, however it changes meanwhile.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,70 +18,22 @@ from mirrorline.sources.tables import read_declared, table_path
 from mirrorline.spec import SOURCES
 
 
-def landing_counts(df: DataFrame, key: str) -> DataFrame:
-    """``(rows_read, rows_landed)`` in one aggregation over the distinct rows."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return grouped.agg(F.sum("_n").cast("bigint").alias("rows_read"),
-                       F.count_if(F.col(key).isNotNull()).cast("bigint").alias("rows_landed"))
+def land_sources(spark: SparkSession, folder: str, run_folder: str,
+                 side_folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Land the three extracts; ``(counts, frames)``: counts per table, and the landed rows.
 
-
-def landed(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull()).dropDuplicates()
-
-
-def copies(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with ``_n`` = how many times it was read (one shuffle)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-
-
-def set_aside_from(grouped: DataFrame, key: str) -> DataFrame:
-    """Keyless rows, and every extra copy of a repeated row, from :func:`copies`."""
-    extra = F.when(F.col(key).isNull(), F.col("_n")).otherwise(F.col("_n") - F.lit(1))
-    aside = grouped.withColumn("_extra", extra.cast("int")).where(F.col("_extra") > 0)
-    return aside.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_extra")))).drop("_n", "_extra",
-                                                                                             "_copy")
-
-
-def set_aside(df: DataFrame, key: str) -> DataFrame:
-    """Keyless rows, and every extra copy of a repeated row."""
-    return set_aside_from(copies(df), key)
-
-
-def land_sources(spark: SparkSession, folder: str, run_folder: str | None = None,
-                 side_folder: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Read the three extracts; optionally write the landed copies and the set-aside rows.
-
-    Returns ``(counts, frames)``: per-table counts and the landed frames (read
-    back from ``run_folder`` when one is given).  With a run folder the counts
-    come from the source and the written copy (two column-free scans), so no
-    extra shuffle is spent on counting.
+    Rows without a key, and the further copies of a repeated row, go to
+    ``side_folder``: each once, with ``copies`` saying how many there were.
     """
-    frames = {}
-    counts = []
+    frames, counts = {}, []
     for name, schema in SOURCES.items():
         df = read_declared(spark, folder, name, schema)
-        key = schema.fields[0].name
-        if run_folder:
-            # One shuffle per table: group identical rows once, then write the
-            # landed copy and the set-aside rows from the same grouped frame.
-            grouped = copies(df).persist(StorageLevel.MEMORY_AND_DISK)
-            grouped.where(F.col(key).isNotNull()).drop("_n").write.mode("overwrite").parquet(
-                table_path(run_folder, name))
-            if side_folder:
-                set_aside_from(grouped, key).write.mode("overwrite").parquet(os.path.join(side_folder, name))
-            grouped.unpersist()
-            frames[name] = spark.read.parquet(table_path(run_folder, name))
-            both = (df.select(F.lit(True).alias("_read"))
-                    .unionByName(frames[name].select(F.lit(False).alias("_read"))))
-            counts.append(both.agg(F.count_if(F.col("_read")).cast("bigint").alias("rows_read"),
-                                   F.count_if(~F.col("_read")).cast("bigint").alias("rows_landed"))
-                          .select(F.lit(name).alias("table_name"), "*"))
-        else:
-            frames[name] = landed(df, key)
-            counts.append(landing_counts(df, key).select(F.lit(name).alias("table_name"), "*"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    out = out.select("table_name", "rows_read", "rows_landed",
-                     (F.col("rows_read") - F.col("rows_landed")).alias("rows_set_aside"))
-    return out, frames
+        has_key = F.col(schema.fields[0].name).isNotNull()
+        df.groupBy(*df.columns).agg(F.count("*").alias("copies")).write.parquet(table_path(run_folder, name))
+        read = spark.read.parquet(table_path(run_folder, name))
+        extra = F.col("copies") - has_key.cast("int")
+        read.withColumn("copies", extra).where("copies > 0").write.parquet(os.path.join(side_folder, name))
+        frames[name] = read.where(has_key).select(*df.columns)
+        counts.append(read.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"), F.count_if(has_key).alias("rows_landed"))
+                      .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts).withColumn("rows_set_aside", F.col("rows_read") - F.col("rows_landed")), frames

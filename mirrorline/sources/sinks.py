@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrorline.operators.columns import apply_defaults
+from mirrorline.operators.validate import ValidationError, raise_if_violated, state_violations
 from mirrorline.spec import TARGETS
 from mirrorline.sources.tables import path_exists, table_path
 
@@ -22,10 +24,12 @@ RUN_LOG_DDL = "run_id bigint, started_at timestamp, finished_at timestamp, ok bo
               "output string, snapshot_id bigint"
 
 
-def replace_table(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int:
-    """Write ``df`` as table ``name`` of ``folder`` and return the number of rows written."""
+def load_empty_table(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int:
+    """Load ``df`` into table ``name`` of ``folder``, which must exist without rows; the number of rows loaded."""
     path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    if not spark.read.schema(TARGETS[name].schema).parquet(path).isEmpty():
+        raise ValidationError(f"{name} has rows already", {"rows already": 1})
+    df.write.mode("append").parquet(path)
     return spark.read.parquet(path).count()
 
 
@@ -35,9 +39,6 @@ def append_load(spark: SparkSession, df: DataFrame, folder: str, name: str, now:
     Any NULL in a required column, over-long value or key clash with the rows
     already in the table aborts the load before anything is written.
     """
-    from mirrorline.operators.columns import apply_defaults
-    from mirrorline.operators.validate import raise_if_violated, state_violations
-
     spec = TARGETS[name]
     rows = apply_defaults(df, spec, now)
     path = table_path(folder, name)
@@ -52,7 +53,7 @@ def append_load(spark: SparkSession, df: DataFrame, folder: str, name: str, now:
 
 
 def reset_tables(spark: SparkSession, folder: str, database: str | None = None) -> dict[str, str]:
-    """Create the six target tables empty, with their declared schemas, in ``folder``.
+    """Create the six target tables empty, with their declared schemas, in ``folder``, which must hold none.
 
     With ``database`` each table is also dropped from and recreated in that
     catalog database (created if needed, located in ``folder``) as an external
@@ -63,7 +64,7 @@ def reset_tables(spark: SparkSession, folder: str, database: str | None = None)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(folder, '_catalog')}'")
     for name, spec in TARGETS.items():
         path = table_path(folder, name)
-        spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], spec.schema).write.parquet(path)
         paths[name] = path
         if database:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
@@ -74,28 +75,28 @@ def reset_tables(spark: SparkSession, folder: str, database: str | None = None)
 def write_run(states: dict[str, DataFrame], folder: str) -> None:
     """Write every next state of a run to ``folder``; callers validate first."""
     for name, df in states.items():
-        df.select(*TARGETS[name].columns).write.mode("overwrite").parquet(table_path(folder, name))
+        df.select(*TARGETS[name].columns).write.parquet(table_path(folder, name))
 
 
 def write_next_ids(next_ids: DataFrame, folder: str) -> None:
     """Record the next free id of the counter-fed tables beside the tables of a run."""
-    next_ids.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "next_ids"))
+    next_ids.coalesce(1).write.parquet(os.path.join(folder, "next_ids"))
 
 
 def write_changes(changes: DataFrame, path: str) -> None:
     """Stage a change set as Parquet for a loader that applies it set-wise."""
-    changes.write.mode("overwrite").parquet(path)
+    changes.write.parquet(path)
 
 
 def write_changes_jdbc(changes: DataFrame, url: str, table: str, properties: dict | None = None,
                        batch_size: int = 10000) -> None:
-    """Stage a change set in a database table.
+    """Stage a change set in a new database table.
 
     The database then applies users, controllers and assignments in that order
     in one transaction, deletes after the upserts; Spark writes the staging rows
     in parallel batches.
     """
-    (changes.write.mode("overwrite").option("batchsize", str(batch_size))
+    (changes.write.option("batchsize", str(batch_size))
      .jdbc(url, table, properties=properties or {}))
 
 

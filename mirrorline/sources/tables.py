@@ -106,13 +106,6 @@ class Tables:
             self._frames[name] = read_declared(self.spark, folder, name)
         return self._frames[name]
 
-    def with_tables(self, **frames: DataFrame) -> "Tables":
-        """A copy in which the given tables are replaced."""
-        out = Tables(self.spark, self.folder, self.target_folder, dict(self._frames))
-        out._frames.update(frames)
-        return out
-
-
 def snapshot_scan(spark: SparkSession, source: str | dict, columns: list[str] | None = None,
                   where=None, name: str | None = None) -> DataFrame:
     """Read a whole source table: a Parquet path, or a JDBC source given as a dict.

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from mirrorline import jobs
 from mirrorline.operators import merge
 from mirrorline.plans import migrate
+from mirrorline.plans.checks import assignment_orphans
 from mirrorline.sources.landing import land_sources
+from mirrorline.sources.sinks import reset_tables
 from mirrorline.sources.tables import Tables, table_path
 from mirrorline.streaming import continuous, user_dedup
 from mirrorline.plans.sync import TABLE_ORDER
@@ -102,7 +104,56 @@ def test_landing_sets_aside_keyless_and_repeated_rows(spark, scratch):
     got = {r.table_name: (r.rows_read, r.rows_landed, r.rows_set_aside) for r in counts.collect()}
     assert got["src_assignment"] == (5, 2, 3)
     assert frames["src_assignment"].count() == 2
-    assert spark.read.parquet(os.path.join(run, "aside", "src_assignment")).count() == 3
+    aside = spark.read.parquet(os.path.join(run, "aside", "src_assignment")).collect()
+    assert {(r.SeqKey, r.copies) for r in aside} == {(1, 2), (None, 1)} and len(aside) == 2
+
+
+def test_landed_copy_and_counts_hold_when_the_source_changes(spark, scratch):
+    one = rows(ASSIGNMENT_DEFAULTS, [dict(SeqKey=1, UserId=1, UnitId=1)])
+    folder = write(spark, os.path.join(scratch, "in"), src_assignment=one)
+    run = os.path.join(scratch, "run")
+    counts, frames = land_sources(spark, folder, os.path.join(run, "landed"), os.path.join(run, "aside"))
+    write(spark, folder, src_assignment=one * 3 + rows(ASSIGNMENT_DEFAULTS, [dict(SeqKey=2, UserId=1, UnitId=1)]))
+    got = {r.table_name: (r.rows_read, r.rows_landed, r.rows_set_aside) for r in counts.collect()}
+    assert got == {"src_user": (0, 0, 0), "src_controller": (0, 0, 0), "src_assignment": (1, 1, 0)}
+    assert [r.SeqKey for r in frames["src_assignment"].collect()] == [1]
+
+
+def test_each_migration_step_runs_alone(spark, scratch):
+    folder = world(spark, os.path.join(scratch, "in"))
+    out = os.path.join(scratch, "out")
+    reset_tables(spark, out)
+
+    def step(name, source=folder):
+        return migrate.main([source, out, "--step", name])
+
+    # Controllers need their owners and companies first.
+    assert step("controllers") == 1
+    assert spark.read.parquet(table_path(out, "tgt_controller")).isEmpty()
+    out = os.path.join(scratch, "second")
+    reset_tables(spark, out)
+    assert [step(name) for name in migrate.STEPS] == [0, 0, 0, 0]
+    assert [spark.read.parquet(table_path(out, s.target)).count() for s in migrate.STEPS.values()] == [2, 1, 1, 1]
+    # A loaded table is not loaded again.
+    assert step("users") == 1
+    assert spark.read.parquet(table_path(out, "tgt_user")).count() == 2
+
+
+def test_a_migration_reports_its_status_and_publishes_the_views(spark, scratch):
+    good, bad = (world(spark, os.path.join(scratch, f"in{owner}"), owner=owner) for owner in (1, 99))
+    assert migrate.main([bad, os.path.join(scratch, "bad")]) == 1
+    assert spark.table("UserFullInfo").count() == 2 and spark.table("UserControllers").isEmpty()
+    assert migrate.main([good, os.path.join(scratch, "good")]) == 0
+    assert [(r.UserId, r.UnitId) for r in spark.table("ControllerUserPermissions").collect()] == [(1, 10)]
+
+
+def test_orphans_of_one_busy_user(spark, scratch):
+    # A third of the rows name user 9, who doesn't exist.
+    a = [dict(SeqKey=k, UserId=9 if k % 3 == 0 else 1, UnitId=10) for k in range(300)] + [dict(SeqKey=300, UserId=None, UnitId=10)]
+    src, parents, units = (spark.createDataFrame([tuple(r.values()) for r in part], ddl) for part, ddl in (
+        (a, "SeqKey bigint, UserId bigint, UnitId bigint"), ([dict(UserId=1)], "UserId bigint"), ([dict(UnitId=10)], "UnitId bigint")))
+    found = {tuple(r) for r in assignment_orphans(src, parents, units).collect()}
+    assert found == {(k, "UserId", 9) for k in range(0, 300, 3)} | {(300, "UserId", None)}
 
 
 def test_fresh_ids_are_v4_distinct_and_stable(spark, data_dir):
@@ -172,7 +223,7 @@ def test_apply_defaults_fills_only_omitted_columns(spark):
 def test_append_load_aborts_on_key_clash(spark, scratch):
     import pytest
     from mirrorline.operators.validate import ValidationError
-    from mirrorline.sources.sinks import append_load, reset_tables
+    from mirrorline.sources.sinks import append_load
     reset_tables(spark, scratch)
     first = spark.createDataFrame([(1, 2, 3)], "Id bigint, UserId bigint, UnitId bigint")
     assert append_load(spark, first, scratch, "tgt_assignment", NOW) == 1

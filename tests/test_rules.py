@@ -153,3 +153,18 @@ def test_email_key_uses_full_unicode_lower_case(spark):
             "AΣ B@x", "ØLE@x.no"]
     out = _one(spark, [(v,) for v in data], "e string", normalize_key("e"))
     assert out == [v.lower() for v in data]
+
+
+def test_whole_table_scan_and_reference_operators(spark, scratch):
+    import os
+    from mirrorline.operators import integrity, merge
+    from mirrorline.sources.tables import snapshot_scan
+    path = os.path.join(scratch, "children")
+    spark.createDataFrame([(1, 5), (2, 6), (3, None)], "id bigint, parent bigint").write.parquet(path)
+    children = snapshot_scan(spark, path)
+    parents = spark.createDataFrame([(5,)], "id bigint")
+    assert {r.id for r in snapshot_scan(spark, path, ["id"], "parent is not null").collect()} == {1, 2}
+    nulled = integrity.nullify_orphans(children, "parent", parents, "id")
+    assert {(r.id, r.parent) for r in nulled.collect()} == {(1, 5), (2, None), (3, None)}
+    left = merge.delete_missing(children, children.where("id < 3"), "id")
+    assert {r.id for r in left.collect()} == {1, 2}
