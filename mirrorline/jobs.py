@@ -27,8 +27,9 @@ from mirrorline.functions import (
 )
 from mirrorline.operators import integrity, merge
 from mirrorline.operators.dedup import distinct_rows
+from mirrorline.operators.skew import skew_join
 from mirrorline.operators.validate import ValidationError
-from mirrorline.plans import assignments, checks, companies, controllers, migrate, users, views
+from mirrorline.plans import assignments, checks, companies, controllers, migrate, reviews, users, views
 from mirrorline.plans.run import check_state, empty_summary, run_sync, stored_state
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import new_run_folder
@@ -175,11 +176,7 @@ def email_collision_groups(spark, folder):
 def dedup_loser_impact(spark, folder):
     """Per deduplication loser: assignments it loses and controllers left without owner."""
     t = _t(spark, folder)
-    cands = users.sync_candidates(t["src_user"])
-    winners = users.dedup_by_email(t["src_user"], ["UserId"]).select("email_key",
-                                                                      F.col("UserId").alias("winner_user_id"))
-    losers = cands.select("UserId", "email_key").join(winners, "email_key").where(
-        F.col("UserId") != F.col("winner_user_id"))
+    losers = users.duplicate_accounts(t["src_user"])
     # Pre-aggregate the big tables per user before joining, so a busy user is
     # reduced to one row map-side.
     a = distinct_rows(t["src_assignment"]).groupBy("UserId").agg(F.count(F.lit(1)).alias("assignments_lost"))
@@ -672,6 +669,35 @@ def sync_dry_run(spark, folder, now: datetime | None = None):
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
+def access_changes(spark, folder):
+    """Who gains or loses access to which controller in the next sync, or gets another rank."""
+    return reviews.access_changes(user_controllers(spark, folder), reachable_controllers(spark, folder))
+
+
+def target_drift(spark, folder):
+    """Per target column: rows whose value the next sync changes or empties, among rows that stay."""
+    plan = _plan(spark, folder)
+    t = plan.tables
+    plan.store(new_run_folder(spark, "drift"), "winners")
+    plan.winner_ids = plan.winners.select("UserId")
+    stamps = ("UnitId", "DateCreated", "DateLastUpdated")
+    return reduce(DataFrame.unionByName, [
+        reviews.column_drift("tgt_user", t["tgt_user"], users.sync_rows(plan.winners, plan.now), "UserId",
+                             users.SYNC_OVERWRITES),
+        reviews.column_drift("tgt_controller", t["tgt_controller"],
+                             controllers.sync_rows(plan.controllers_resolved, plan.now), "UnitId",
+                             [c for c in TARGETS["tgt_controller"].columns if c not in stamps]),
+        reviews.column_drift("tgt_assignment", t["tgt_assignment"], assignments.sync_rows(plan.assignments_kept, plan.now),
+                             "Id", ["UserId", "UnitId", "Permission", "SendSmsAlarm", "SendEmailAlarm"]),
+    ])
+
+
+def alarm_recipients(spark, folder):
+    """Whom each active controller alerts by text message and by email."""
+    t = _t(spark, folder)
+    return reviews.alarm_recipients(t["tgt_controller"], t["tgt_assignment"], t["tgt_user"])
+
+
 # --- upkeep -----------------------------------------------------------------
 
 def run_folder_retention(spark, folder):
@@ -695,3 +721,33 @@ def missing_companies(spark, folder):
             .join(companies.from_users(t["src_user"]).select("CompanyId", "ManagerId", "CompanyName"), "CompanyId", "left")
             .select("CompanyId", "users", F.coalesce("controllers", F.lit(0)).cast("bigint").alias("controllers"),
                     "ManagerId", "CompanyName"))
+
+
+def merge_duplicate_accounts(spark, folder, out: str | None = None):
+    """Give the assignments and controllers of duplicate accounts to the account that survives.
+
+    Writes ``src_assignment`` and ``src_controller`` in full to ``out`` (a fresh folder by
+    default), to be synced in place of the given ones, and returns the references moved.
+    """
+    t = _t(spark, folder)
+    out = out or new_run_folder(spark, "merged-accounts")
+    moves_path = os.path.join(new_run_folder(spark, "account-moves"), "moves")
+    users.duplicate_accounts(t["src_user"]).write.parquet(moves_path)
+    moved = []
+    for name, key, ref in (("src_assignment", "SeqKey", "UserId"), ("src_controller", "UnitId", "AccManagerId")):
+        moves = spark.read.parquet(moves_path).toDF("_loser", "_winner")
+        if name == "src_controller":
+            moves = moves.where(F.col("_loser") != F.lit(0))  # 0 stands for no manager
+        rows = skew_join(t[name], moves, ref, "_loser", "left", spread_by=F.xxhash64(key))
+        rows.select(*[F.coalesce("_winner", c).alias(c) if c == ref else c for c in t[name].columns]).write.parquet(
+            table_path(out, name))
+        refs = distinct_rows(t[name].select(key, ref))
+        moved.append(skew_join(refs, moves, ref, "_loser", "inner", spread_by=F.xxhash64(key)).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("key_value"), F.col(ref).alias("previous_user_id"),
+            F.col("_winner").alias("new_user_id")))
+    return reduce(DataFrame.unionByName, moved)
+
+
+def sync_outages(spark, folder):
+    """Periods in which no sync succeeded, with their errors."""
+    return status.outages(read_declared(spark, folder, "sync_run"))

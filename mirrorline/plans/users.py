@@ -61,6 +61,13 @@ def dedup_by_email(src_user: DataFrame, columns: list[str] | None = None) -> Dat
     return top_per_key(candidates, ["email_key"], priorities, columns, count_as="candidates")
 
 
+def duplicate_accounts(src_user: DataFrame) -> DataFrame:
+    """``(UserId, winner_user_id)`` of each user that loses its email to another."""
+    winners = dedup_by_email(src_user, ["UserId"]).select("email_key", F.col("UserId").alias("winner_user_id"))
+    rivals = sync_candidates(src_user).select("UserId", "email_key").join(winners, "email_key")
+    return rivals.where(F.col("UserId") != F.col("winner_user_id")).select("UserId", "winner_user_id")
+
+
 def winner_ids(winners: DataFrame) -> DataFrame:
     return winners.select("UserId")
 
