@@ -163,14 +163,14 @@ def dedup_users_by_email(spark, folder):
 def email_collision_groups(spark, folder):
     """Email keys shared by several users: spellings, winner and losers."""
     src = read_declared(spark, folder, "src_user")
-    cands = users.sync_candidates(src)
-    winners = users.dedup_by_email(src, ["UserId"]).select("email_key", F.col("UserId").alias("winner_user_id"))
-    grouped = cands.groupBy("email_key").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("Email").alias("spellings"),
-        F.sort_array(F.collect_list("UserId")).alias("_ids"))
-    j = grouped.where(F.col("rows") > 1).join(winners, "email_key")
-    return j.select("email_key", F.col("rows").cast("bigint"), F.col("spellings").cast("bigint"), "winner_user_id",
-                    F.filter("_ids", lambda x: x != F.col("winner_user_id")).alias("loser_user_ids"))
+    # Only the users of shared keys are gathered; most keys have one user.
+    shared = users.dedup_by_email(src, ["UserId"]).where(F.col("candidates") > 1).select(
+        "email_key", F.col("UserId").alias("winner_user_id"), F.col("candidates").alias("rows"))
+    rivals = users.sync_candidates(src).select("email_key", "UserId", "Email").join(shared, "email_key")
+    loser = F.when(F.col("UserId") != F.col("winner_user_id"), F.col("UserId"))
+    return rivals.groupBy("email_key", "rows", "winner_user_id").agg(
+        F.count_distinct("Email").alias("spellings"), F.sort_array(F.collect_list(loser)).alias("loser_user_ids")).select(
+        "email_key", "rows", "spellings", "winner_user_id", "loser_user_ids")
 
 
 def dedup_loser_impact(spark, folder):
