@@ -3,8 +3,8 @@
 A seed is a mask over consecutive words: marked positions must agree, the others
 may differ.  Hashes of the marked words of every benchmark passage are looked up
 at every position of every text.  A hit fixes how text and passage align; the
-aligned words are then compared one by one, and the stretch around the hit counts
-if it has enough words and few enough substitutions.
+aligned words are then compared one by one, and the longest stretch with few enough
+substitutions counts if it has enough words.
 
 The benchmark is sent to the tasks in blocks of bounded size, each held against
 all texts, so texts are never shuffled and the benchmark may grow.
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from mirrorline.llm.words import HashSet, Words, code_points, find_words, hashes_of, mixed, slices, word_hashes
 
-#: Marked positions.  Together they find any 13 words of which two are substituted.
-SEEDS = ((0, 1, 2, 4, 5), (0, 2, 3, 7, 8))
+#: Marked positions.  Together they find any 13 to 25 words of which up to a fifth is substituted.
+SEEDS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6))
 MIN_WORDS = 13
 MIN_AGREEING = 0.8
 #: Bytes of benchmark text in a block, about.
@@ -67,12 +67,21 @@ class Benchmark:
         return found
 
 
-def best_stretch(agree: np.ndarray, least: float = MIN_AGREEING) -> tuple[int, int]:
-    """Begin and end of the stretch with the highest sum of agreements over ``least`` of its words."""
+def longest_stretch(agree: np.ndarray, min_words: int, least: float = MIN_AGREEING) -> tuple[int, int]:
+    """Begin and end of the longest stretch in which at least the share ``least`` of the words agrees.
+
+    Words at its ends that differ are left out as long as ``min_words`` stay.
+    """
     total = np.concatenate([[0.0], np.cumsum(agree - least)])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    return int(np.flatnonzero(total[:end + 1] == lowest[end])[0]), end
+    # A stretch has the share if the running sum is no lower at its end than at its begin; the slack is for rounding.
+    begins = np.searchsorted(-np.minimum.accumulate(total), -total - 1e-6)
+    end = int(np.argmax(np.arange(len(total)) - begins))
+    begin = int(begins[end])
+    while end - begin > min_words and not agree[end - 1]:
+        end -= 1
+    while end - begin > min_words and not agree[begin]:
+        begin += 1
+    return begin, end
 
 
 @lru_cache(maxsize=2)
@@ -87,8 +96,9 @@ def overlaps(words: Words, benchmark: Benchmark, min_words: int) -> dict[int, li
         item, passage = benchmark.words[p]
         a, b = max(begin, int(words.first[text])), min(begin + len(passage), int(words.first[text + 1]))
         agree = hashes[a:b] == passage[a - begin:b - begin]
-        i, j = best_stretch(agree)
-        if j - i >= min(min_words, len(passage)):
+        least = min(min_words, len(passage))
+        i, j = longest_stretch(agree, least)
+        if j - i >= least:
             data = words.data[words.texts[text]:words.texts[text + 1]]
             start, end = (int(x - words.texts[text]) for x in (words.starts[a + i], words.ends[a + j - 1]))
             found.setdefault(text, set()).add((item, int(agree[i:j].sum()), j - i, code_points(data, start), code_points(data, end)))

@@ -147,6 +147,12 @@ def test_seeds_find_any_13_words_with_two_substitutions():
         assert any(not {p + k for k in s} & set(changed) for s in decontaminate.SEEDS for p in range(13 - s[-1]))
 
 
+def test_seeds_find_any_15_or_20_words_with_a_fifth_substituted():
+    for n in (15, 20):
+        marks = [{p + k for k in s} for s in decontaminate.SEEDS for p in range(n - s[-1])]
+        assert all(any(m.isdisjoint(changed) for m in marks) for changed in combinations(range(n), n // 5))
+
+
 def test_leaks_are_found_with_substitutions_and_clean_texts_are_not(spark, odd):
     item, text = words(30, 5), words(60, 6)
     changed = [w if i % 10 else "zzz" for i, w in enumerate(item)]
@@ -159,6 +165,17 @@ def test_leaks_are_found_with_substitutions_and_clean_texts_are_not(spark, odd):
     assert decontaminate.with_overlaps(odd, benchmark.limit(0)).where(F.size("overlaps") > 0).count() == 0
 
 
+def test_passages_with_substituted_words_are_found_whole(spark):
+    item, longer = words(13, 20), words(20, 21)
+    texts = [["zzz" if i in changed else w for i, w in enumerate(item)] for changed in combinations(range(13), 2)]
+    texts += [["zzz" if i in (6, 10, 15) else w for i, w in enumerate(longer)], ["zzz" if i in (1, 6, 10, 15, 18) else w for i, w in enumerate(longer)][:13]]
+    around = words(20, 22)
+    docs = spark.createDataFrame([(i, " ".join(around + t + around)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(longer))], "item_id bigint, text string")
+    found = {r.row.doc_id: [(o.item_id, o.agreeing, o.words) for o in r.overlaps] for r in decontaminate.with_overlaps(docs, benchmark).collect()}
+    assert [found[i] for i in range(80)] == [[(1, 11, 13)]] * 78 + [[(2, 17, 20)], []]
+
+
 # Repeats
 
 def test_long_repeats_go_and_the_first_stays(spark, odd):
