@@ -2,9 +2,9 @@
 
 Emails, IP addresses, payment cards and phone numbers have fixed formats, and all that
 fit are spans.  Beyond these, generators propose every long token and every group of
-digits, in texts that hold a digit at all; gradient-boosted trees score each by its format and by the words before it, and
-a calibrated threshold selects.  Selected candidates that overlap a fixed-format span
-are left to it.
+digits; gradient-boosted trees score each by its format and by the words before it, and
+a calibrated threshold selects.  Selected candidates that lie wholly inside a
+fixed-format span are left to it; those that reach beyond it are spans of their own.
 
 The trees are grown once from examples that are made here by rule, then written out as
 one SQL expression, so scoring stays inside the scan's own stage.  Everything is
@@ -185,8 +185,8 @@ def with_spans(docs: DataFrame, model: PiiModel) -> DataFrame:
     plain = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     found = once(docs.select(F.struct("*").alias("row")), {
         "fixed": F.concat(*[plain(k, s) for k, s in fixed.items()]), "more": F.concat(*[plain(k, s) for k, s in more.items()])})
-    apart = F.filter("more", lambda m: ~F.exists("fixed", lambda f: (f["start"] < m["end"]) & (m["start"] < f["end"])))
-    return found.select("row", "fixed", apart.alias("more"))
+    beyond = F.filter("more", lambda m: ~F.exists("fixed", lambda f: (f["start"] <= m["start"]) & (m["end"] <= f["end"])))
+    return found.select("row", "fixed", beyond.alias("more"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -207,6 +207,15 @@ def test_fixed_formats_agree_with_plain_regular_expressions(spark):
     assert not found[10].fixed and not found[10].more
 
 
+def test_a_secret_around_a_card_number_is_redacted_whole(spark):
+    # A made-up key that holds the digits of a well-known test card.
+    text = 'token = "9f86d0818a4111111111111111c7d659a2feaa0c" end'
+    found = pii.with_spans(spark.createDataFrame([(text,)], "text string"), pii.train_pii(spark))
+    row = found.select("fixed", "more", pii.redacted(F.col("row.text"), F.concat("fixed", "more")).alias("clean")).first()
+    assert [s.kind for s in row.fixed] == ["card"] and [s.kind for s in row.more] == ["secret"]
+    assert row.clean == 'token = "[SECRET]" end'
+
+
 def test_redaction_joins_overlapping_spans(spark):
     span = lambda k, a, b: (k, a, b)
     df = spark.createDataFrame([("é0123456789", [span("b", 3, 6), span("a", 1, 4), span("c", 8, 9)]), ("none", [])], "text string, s array<struct<kind:string,start:int,end:int>>")
