@@ -43,8 +43,8 @@ CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+",
     "number": r"[0-9](?<![0-9.+][0-9])(?:[ ().-]{0,2}[0-9]){6,}+",
 }
-#: What a text must hold for any match: far quicker to look for, and most texts lack it.
-NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]", "secret": "[0-9]", "number": "[0-9]"}
+#: What every match holds: mostly far quicker to look for, and most texts lack it.  Secrets have no such part.
+NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]", "secret": CANDIDATES["secret"], "number": "[0-9]"}
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 #: Characters before a candidate that its features see.
 CONTEXT = 24

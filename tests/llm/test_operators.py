@@ -216,6 +216,12 @@ def test_a_secret_around_a_card_number_is_redacted_whole(spark):
     assert row.clean == 'token = "[SECRET]" end'
 
 
+def test_a_secret_needs_no_digit_anywhere(spark):
+    # A made-up password.
+    docs = spark.createDataFrame([('password = "correct-horse-battery-staple"',)], "text string")
+    assert [tuple(s) for s in pii.with_spans(docs, pii.train_pii(spark)).first().more] == [("secret", 12, 40)]
+
+
 def test_redaction_joins_overlapping_spans(spark):
     span = lambda k, a, b: (k, a, b)
     df = spark.createDataFrame([("é0123456789", [span("b", 3, 6), span("a", 1, 4), span("c", 8, 9)]), ("none", [])], "text string, s array<struct<kind:string,start:int,end:int>>")
