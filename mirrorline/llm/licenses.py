@@ -39,17 +39,21 @@ TEMPLATES = (
             " merge publish distribute sublicense and or sell copies>>"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided"
             " that the following conditions are met"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is"
+    ("isc", "permission to use copy modify and <<optional: or>> distribute this software for any purpose with or without fee is"
             " hereby granted"),
     ("gpl-3", "licensed under <<optional: the terms of>> the gnu general public license <<optional: as published by"
               " the free software foundation>> <<optional: either>> version 3 <<optional: of the license>>"
               " <<optional: or any later version>>"),
+    ("gpl-3", "redistribute it and or modify it under the terms of the gnu general public license <<optional: as published by"
+              " the free software foundation>> <<optional: either>> version 3 <<optional: of the license>>"
+              " <<optional: or at your option any later version>>"),
     ("apache-2", "licensed under the apache license version 2 0 <<optional: the license>>"),
     ("mit", "released under the <<optional: terms of the>> mit license"),
     ("cc-by-nc-4", "licensed under <<optional: a>> cc by nc 4 0 <<optional: international>> <<optional: license>>"),
-    ("cc-by-nc-4", "licensed under <<optional: a>> creative commons attribution noncommercial 4 0 international"
+    ("cc-by-nc-4", "licensed under <<optional: a>> <<optional: the>> creative commons attribution noncommercial 4 0 international"
                    " <<optional: license>>"),
-    ("all-rights-reserved", "copyright <<any: 8>> all rights reserved"),
+    # Old notices list every year and several holders.
+    ("all-rights-reserved", "copyright <<any: 60>> all rights reserved"),
 )
 
 ANY = None

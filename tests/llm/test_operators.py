@@ -106,6 +106,23 @@ def test_license_scan_counts_places(spark, odd):
     assert rows[len(ODD)].labels == "mit" and rows[len(ODD)].n_base == 3
 
 
+@pytest.mark.parametrize("label, notice", [
+    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+              " the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("all-rights-reserved", "Copyright (c) 1982, 1986, 1990 The Regents of the University of California. All rights reserved."),
+    ("all-rights-reserved", "Copyright (c) 1980, 1983, 1986, 1988, 1990, 1991, 1993, 1994, 1995 The Regents of the University of California. All rights reserved."),
+    ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("cc-by-nc-4", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+            ' (the "Software"), to deal in the Software without restriction, including without limitation the rights to use'),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+])
+def test_published_notices_get_their_label(label, notice):
+    [row] = licenses.scan(licenses.pa.array([notice]))
+    assert row[5:] == (label, 1.0)
+
+
 # Classifiers
 
 def labelled(n: int, seed: int, mark: list[str]) -> list[tuple[str, int]]:
