@@ -206,6 +206,13 @@ def test_long_repeats_go_and_the_first_stays(spark, odd):
     assert repeats.removed_repeats(odd.limit(0)).count() == 0
 
 
+def test_a_passage_cut_within_sentences_counts_with_its_cut_ends(spark):
+    a, b, c, d = (" ".join(words(12, seed)) for seed in (30, 31, 32, 33))
+    docs = spark.createDataFrame([(1, f"{a}. {b}. {c}."), (2, f"New {a}. {b}. {c} more."), (3, f"{d}. {b}. {d} again."), (4, f"x {c}. {b}. {a} y.")], "doc_id bigint, text string")
+    rows = {r.doc_id: r.kept_text for r in repeats.removed_repeats(docs).collect()}
+    assert rows == {2: f"New {a}.  {c} more."}
+
+
 # Personal data
 
 def test_fixed_formats_agree_with_plain_regular_expressions(spark):
