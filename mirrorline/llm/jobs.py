@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorline.llm import chunks, decontaminate, licenses, pii, quality, repeats, simhash, tokens, toxicity, warc
+from mirrorline.llm import chunks, decontaminate, licenses, minhash, pii, quality, repeats, simhash, tokens, toxicity, warc
 from mirrorline.llm.samples import ACCEPT, remainder
 from mirrorline.session import new_run_folder
 
 #: Shingle length in words and largest distance in bits of SimHash near-duplicates.
 SIMHASH_SHINGLE, SIMHASH_DISTANCE = 3, 2
+#: Shingle length in words and least similarity in percent of near-duplicates by shared shingles.
+SHARED_SHINGLE, SHARED_PERCENT = 4, 80
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +103,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Chunk fingerprints of every document and of an edited copy, with their likeness."""
     return chunks.fingerprints_and_edits(_table(spark, folder, "documents"))
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same shingles that every document belongs to."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), SHARED_SHINGLE, SHARED_PERCENT)
