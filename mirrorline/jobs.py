@@ -14,6 +14,7 @@ reproducible.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 from functools import reduce
@@ -39,6 +40,8 @@ from mirrorline.sources.tables import Tables, read_declared, table_path
 from mirrorline.spec import TARGETS
 from mirrorline.streaming import continuous, status, user_dedup
 
+log = logging.getLogger(__name__)
+
 RUN_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 #: Catalog database in which a reset registers the empty target tables.
 TARGET_DATABASE = "mirrorline_target"
@@ -61,21 +64,40 @@ def _load(spark: SparkSession, folder: str, step: str, now: datetime | None = No
     out = new_run_folder(spark, "migrate-step")
     sinks.reset_tables(spark, out)
     tables = _t(spark, folder)
-    return spark.read.parquet(migrate.run_step(spark, tables, step, out, now or RUN_TIME, tables).built)
+    done = migrate.run_step(spark, tables, step, out, now or RUN_TIME, tables)
+    if done.ok:
+        log.info("%s: %s rows in %s %s", step, done.rows_written, out, done.detail or "")
+    else:
+        log.warning("%s; the report is in %s", done.error, done.report)
+    return spark.read.parquet(done.built)
 
 
 def _checked(spark: SparkSession, state: DataFrame, name: str) -> DataFrame:
-    """A table's next state, written to a fresh folder if it keeps the rules, or else the broken rules there."""
+    """A table's next state, written to a fresh folder if it keeps the rules, or else the broken rules there.
+
+    The next free id of a counter-fed table is recorded beside it.
+    """
     out, state = new_run_folder(spark, "next-table"), stored_state(spark, state, name)
     try:
         check_state(spark, state, name)
         sinks.write_run({name: state}, out)
+        if name in migrate.COUNTED:
+            sinks.write_next_ids(migrate.next_id_of(name, state), out)
+        log.info("%s is in %s", name, out)
     except ValidationError as err:
-        spark.createDataFrame(list(err.counts.items()), "rule string, violations bigint").write.parquet(
-            os.path.join(out, "_report"))
+        report = os.path.join(out, "_report")
+        spark.createDataFrame(list(err.counts.items()), "rule string, violations bigint").write.parquet(report)
+        log.warning("%s; the report is in %s", err, report)
     return state
 
 
+def _guarded(spark: SparkSession, folder: str, source: str, now: datetime | None, allow_empty: bool, **options) -> SyncPlan:
+    """A plan for the sync of one table, refused if its source has no usable row."""
+    plan = _plan(spark, folder, now, allow_empty=allow_empty, **options)
+    plan.check_not_empty(source)
+    return plan
+
+
 # --- column rules -----------------------------------------------------------
 
 def email_match_keys(spark, folder):
@@ -204,9 +226,13 @@ def user_change_set(spark, folder):
     return _plan(spark, folder).users_mirror.select("UserId", "action")
 
 
-def sync_users(spark, folder, now: datetime | None = None):
-    """Next user state: winners upserted by id, users that left the source deleted."""
-    return _checked(spark, merge.next_state(_plan(spark, folder, now).users_mirror), "tgt_user")
+def sync_users(spark, folder, now: datetime | None = None, allow_empty: bool = False):
+    """Next user state: winners upserted by id, users that left the source deleted.
+
+    A source without usable users is refused unless ``allow_empty``: it would empty the table.
+    """
+    plan = _guarded(spark, folder, "src_user", now, allow_empty)
+    return _checked(spark, merge.next_state(plan.users_mirror), "tgt_user")
 
 
 def user_upsert(spark, folder, now: datetime | None = None):
@@ -216,9 +242,10 @@ def user_upsert(spark, folder, now: datetime | None = None):
     return _checked(spark, users.upsert_users(winners, t["tgt_user"], now or RUN_TIME), "tgt_user")
 
 
-def quiet_resync(spark, folder, now: datetime | None = None):
-    """User sync that re-stamps a matched row only when a value changed."""
-    return _checked(spark, merge.next_state(_plan(spark, folder, now, touch="changed").users_mirror), "tgt_user")
+def quiet_resync(spark, folder, now: datetime | None = None, allow_empty: bool = False):
+    """User sync that re-stamps a matched row only when a value changed; guarded like ``sync_users``."""
+    plan = _guarded(spark, folder, "src_user", now, allow_empty, touch="changed")
+    return _checked(spark, merge.next_state(plan.users_mirror), "tgt_user")
 
 
 def user_full_info(spark, folder):
@@ -236,9 +263,14 @@ def companies_from_users(spark, folder):
 
 
 def manual_company_merge(spark, folder):
-    """Current companies plus the hand-kept ones whose id is new; ids for rows without one."""
+    """Current companies plus the hand-kept ones whose id is new; ids for rows without one.
+
+    The next state is written, with the next free id beside it; the log says how many of the
+    hand-kept rows were attempted and inserted.
+    """
     t = _t(spark, folder)
-    state, _ = companies.add_manual(t["tgt_company"], t["manual_company"])
+    state = _checked(spark, companies.add_manual(t["tgt_company"], t["manual_company"])[0], "tgt_company")
+    log.info("hand-kept companies: %s attempted, %s inserted", t["manual_company"].count(), state.count() - t["tgt_company"].count())
     return state
 
 
@@ -317,9 +349,10 @@ def controller_change_set(spark, folder):
     return j.select("UnitId", merge.action().alias("action"))
 
 
-def sync_controllers(spark, folder, now: datetime | None = None):
-    """Next controller state, dangling owner / company set to NULL."""
-    return _checked(spark, merge.next_state(_plan(spark, folder, now).controllers_mirror), "tgt_controller")
+def sync_controllers(spark, folder, now: datetime | None = None, allow_empty: bool = False):
+    """Next controller state, dangling owner / company set to NULL; an empty source is refused unless ``allow_empty``."""
+    plan = _guarded(spark, folder, "src_controller", now, allow_empty)
+    return _checked(spark, merge.next_state(plan.controllers_mirror), "tgt_controller")
 
 
 def owner_changes(spark, folder):
@@ -380,9 +413,10 @@ def _assignment_changes(plan: SyncPlan) -> DataFrame:
     return j.select("Id", merge.action().alias("action"))
 
 
-def sync_assignments(spark, folder, now: datetime | None = None):
-    """Next assignment state."""
-    return _checked(spark, merge.next_state(_plan(spark, folder, now).assignments_mirror), "tgt_assignment")
+def sync_assignments(spark, folder, now: datetime | None = None, allow_empty: bool = False):
+    """Next assignment state, and the next free id; an empty source is refused unless ``allow_empty``."""
+    plan = _guarded(spark, folder, "src_assignment", now, allow_empty)
+    return _checked(spark, merge.next_state(plan.assignments_mirror), "tgt_assignment")
 
 
 def manual_rank_resets(spark, folder):

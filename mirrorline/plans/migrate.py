@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import os
 import sys
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -43,6 +44,8 @@ class StepResult:
     detail: dict | None = None
     #: Folder of the rows that the step built, written or not.
     built: str | None = None
+    #: Folder of this attempt's report: all orphans, and the broken rules if it failed.
+    report: str | None = None
 
 
 def user_rows(src_user: DataFrame) -> DataFrame:
@@ -76,13 +79,12 @@ def controller_rows(src_controller: DataFrame, src_user: DataFrame) -> DataFrame
     return controllers.migrate_rows(src_controller, src_user)
 
 
-def controller_violations(rows: DataFrame, users_parent: DataFrame, companies_parent: DataFrame) -> DataFrame:
+def controller_violations(rows: DataFrame, orphans: DataFrame) -> DataFrame:
     limits = CONTROLLER.lengths
     nn = rows.agg(F.count_if(F.col("SimCardNo").isNull()).alias("SimCardNo is NULL"),
                   F.count_if(F.col("SystemId").isNull()).alias("SystemId is NULL"),
                   *[F.count_if(stored_length(c) > F.lit(n)).alias(f"{c} too long") for c, n in limits.items()])
     dup = repeated_keys([(rows, "tgt_controller", ("UnitId",))])
-    orphans = checks.controller_orphans(rows, users_parent, companies_parent)
     return _rules(nn, dup, orphans)
 
 
@@ -90,12 +92,10 @@ def assignment_rows(src_assignment: DataFrame, now: datetime) -> DataFrame:
     return assignments.migrate_rows(src_assignment, now)
 
 
-def assignment_violations(rows: DataFrame, users_parent: DataFrame, controllers_parent: DataFrame) -> DataFrame:
+def assignment_violations(rows: DataFrame, orphans: DataFrame) -> DataFrame:
     nn = rows.agg(F.count_if(F.col("UserId").isNull()).alias("UserId is NULL"),
                   F.count_if(F.col("UnitId").isNull()).alias("UnitId is NULL"))
     dup = repeated_keys([(rows, "tgt_assignment", ("Id",)), (rows, "tgt_assignment", ("UserId", "UnitId"))])
-    orphans = checks.assignment_orphans(
-        rows.select(F.col("Id").alias("SeqKey"), "UserId", "UnitId"), users_parent, controllers_parent)
     return _rules(nn, dup, orphans)
 
 
@@ -158,21 +158,18 @@ class Step:
     source: str
     target: str
     rows: Callable[[Tables, datetime], DataFrame]
-    violations: Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
+    violations: Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 #: In the order in which they must run.
 STEPS = {
     "users": Step("src_user", "tgt_user", lambda t, now: user_rows(t["src_user"]),
-                  lambda rows, parents: user_violations(rows)),
+                  lambda rows, orphans: user_violations(rows)),
     "companies": Step("src_user", "tgt_company", lambda t, now: company_rows(t["src_user"], t["manual_company"])[0],
-                      lambda rows, parents: company_violations(rows)),
+                      lambda rows, orphans: company_violations(rows)),
     "controllers": Step("src_controller", "tgt_controller",
-                        lambda t, now: controller_rows(t["src_controller"], t["src_user"]),
-                        lambda rows, parents: controller_violations(rows, parents["tgt_user"], parents["tgt_company"])),
-    "assignments": Step("src_assignment", "tgt_assignment", lambda t, now: assignment_rows(t["src_assignment"], now),
-                        lambda rows, parents: assignment_violations(rows, parents["tgt_user"],
-                                                                    parents["tgt_controller"])),
+                        lambda t, now: controller_rows(t["src_controller"], t["src_user"]), controller_violations),
+    "assignments": Step("src_assignment", "tgt_assignment", lambda t, now: assignment_rows(t["src_assignment"], now), assignment_violations),
 }
 
 
@@ -180,8 +177,10 @@ def run_step(spark: SparkSession, tables: Tables, name: str, out_folder: str, no
              parents: dict[str, DataFrame] | Tables) -> StepResult:
     """Load one table into ``out_folder`` if all its rows keep the rules; else report those that don't.
 
-    The report lies under ``_report/<step>/``.  A source without rows loads nothing, and a
-    table that has rows already is not loaded again.
+    Each attempt reports into a folder of its own under ``_report/<step>/``, so a failed step
+    can be repeated in the same target.  A source without rows loads nothing, and a table that
+    has rows already is not loaded again.  Loading companies or assignments also records their
+    next free id.
     """
     step, position = STEPS[name], list(STEPS).index(name) + 2
     built = os.path.join(new_run_folder(spark, "migrate-rows"), name)
@@ -189,24 +188,27 @@ def run_step(spark: SparkSession, tables: Tables, name: str, out_folder: str, no
     rows = spark.read.parquet(built)
     if tables[step.source].isEmpty():
         return StepResult(name, position, True, 0, built=built)
-    report = os.path.join(out_folder, "_report", name)
+    report = os.path.join(out_folder, "_report", name, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     orphans = orphan_rows(name, rows, parents)
     if orphans is not None:
         # Every orphan is listed before the step decides, as an operator expects to see them all.
         orphans.write.parquet(os.path.join(report, "orphans"))
+        orphans = spark.read.parquet(os.path.join(report, "orphans"))
     try:
-        _check(step.violations(rows, parents), name)
+        _check(step.violations(rows, orphans), name)
         count = sinks.load_empty_table(spark, rows, out_folder, step.target)
     except ValidationError as err:
         for kind, frame in violation_rows(name, rows).items():
             frame.write.parquet(os.path.join(report, kind))
-        return StepResult(name, position, False, 0, str(err), built=built)
+        return StepResult(name, position, False, 0, str(err), built=built, report=report)
     detail = None
     if name == "companies":
         # Hand-kept rows that lose to an existing id are attempted but not inserted.
         detail = {"manual_attempted": tables["manual_company"].count(),
                   "manual_inserted": count - companies.company_winners(tables["src_user"]).count()}
-    return StepResult(name, position, True, count, detail=detail, built=built)
+    if step.target in COUNTED:
+        sinks.write_next_ids(next_id_of(step.target, spark.read.parquet(table_path(out_folder, step.target))), out_folder)
+    return StepResult(name, position, True, count, detail=detail, built=built, report=report)
 
 
 def migrate_all(spark: SparkSession, tables: Tables, out_folder: str, now: datetime) -> list[StepResult]:
@@ -232,11 +234,18 @@ def migrate_all(spark: SparkSession, tables: Tables, out_folder: str, now: datet
     return results
 
 
+#: Tables whose ids come from a counter.
+COUNTED = {"tgt_company": "CompanyId", "tgt_assignment": "Id"}
+
+
+def next_id_of(name: str, table: DataFrame) -> DataFrame:
+    """``table_name`` and ``next_id`` of one counter-fed table; 1 if it is empty."""
+    return merge.next_id(table, COUNTED[name]).select(F.lit(name).alias("table_name"), "next_id")
+
+
 def next_ids(tgt_company: DataFrame, tgt_assignment: DataFrame) -> DataFrame:
-    """Next free id of the counter-fed tables; 1 for an empty table."""
-    return (merge.next_id(tgt_company, "CompanyId").select(F.lit("tgt_company").alias("table_name"), "next_id")
-            .unionByName(merge.next_id(tgt_assignment, "Id")
-                         .select(F.lit("tgt_assignment").alias("table_name"), "next_id")))
+    """Next free id of the counter-fed tables."""
+    return next_id_of("tgt_company", tgt_company).unionByName(next_id_of("tgt_assignment", tgt_assignment))
 
 
 def main(arguments: list[str] | None = None) -> int:
@@ -253,7 +262,8 @@ def main(arguments: list[str] | None = None) -> int:
     else:
         results = migrate_all(spark, tables, chosen.target, now)
     for r in results:
-        print(r.step, f"{r.rows_written} rows" if r.ok else f"failed: {r.error}")
+        counts = "".join(f", {k} {v}" for k, v in (r.detail or {}).items())
+        print(r.step, f"{r.rows_written} rows{counts}" if r.ok else f"failed: {r.error}; see {r.report}")
     return int(not all(r.ok for r in results))
 
 

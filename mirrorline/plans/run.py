@@ -13,7 +13,7 @@ from mirrorline.operators.validate import ValidationError, raise_if_violated, st
 from mirrorline.plans.migrate import next_ids
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import new_run_folder
-from mirrorline.sources import sinks
+from mirrorline.sources import claims, sinks
 from mirrorline.sources.landing import land_sources
 from mirrorline.sources.tables import SchemaError, Tables, table_path
 from mirrorline.spec import TARGETS
@@ -31,8 +31,8 @@ class RunRecord:
 
 
 def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target: str, now: datetime,
-             snapshot_id: int | None = None, output: str | None = None, allow_empty: bool = False,
-             company_policy: str = "unenforced", touch: str = "always") -> RunRecord:
+             snapshot_id: int | None = None, allow_empty: bool = False, company_policy: str = "unenforced",
+             touch: str = "always", lease: float = claims.LEASE_SECONDS) -> RunRecord:
     """One all-or-nothing sync of the extracts in ``source_folder``.
 
     The current state is the folder of the latest successful run in the run log
@@ -42,15 +42,30 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
     then written to the run folder, and the run is logged.  The log holds the run from its start on.
     A failed run is logged with its error and changes nothing; errors other than
     broken rules and schemas are raised after that.
+
+    Every run has an id and a folder of its own, so a failed or stopped one can simply be
+    repeated.  While a run is active, another under the same root is refused with
+    :class:`~mirrorline.sources.claims.RunActiveError`; a run that stopped without an end
+    blocks the next for ``lease`` seconds at most.
     """
     started = datetime.now(timezone.utc)
-    current, run_id, _ = sinks.current_state(spark, root, initial_target)
-    out = output or os.path.join(root, "runs", f"run-{run_id}")
+    _, run_id, _ = sinks.current_state(spark, root, initial_target)
+    run_id, claim = claims.claim(spark, root, run_id, sinks.last_run_is_open(spark, root), lease)
+    with claims.held(spark, claim, lease):
+        # Read again under the claim: the run before may have ended in between.
+        current, _, _ = sinks.current_state(spark, root, initial_target)
+        return _claimed_run(spark, source_folder, root, current, run_id, started, now, snapshot_id,
+                            allow_empty=allow_empty, company_policy=company_policy, touch=touch)
+
+
+def _claimed_run(spark: SparkSession, source_folder: str, root: str, current: str, run_id: int, started: datetime,
+                 now: datetime, snapshot_id: int | None, **options) -> RunRecord:
+    out = os.path.join(root, "runs", f"run-{run_id}")
     sinks.record_run(spark, root, run_id, started, None, None, None, None, snapshot_id)
     try:
         _, landed = land_sources(spark, source_folder, os.path.join(out, "landed"), os.path.join(out, "set_aside"))
         tables = Tables(spark, source_folder, current, overrides=landed)
-        plan = SyncPlan(tables, now, company_policy=company_policy, touch=touch, allow_empty=allow_empty)
+        plan = SyncPlan(tables, now, **options)
         plan.check_not_empty()
         staged = os.path.join(out, "staged")
         plan.store(staged, "winners")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -240,16 +240,17 @@ class SyncPlan:
         return out.select("table_name", *[F.col(c).cast("bigint").alias(c) for c in
                                           ("inserted", "updated", "deleted", "rows_after")])
 
-    def check_not_empty(self) -> None:
-        """Refuse a snapshot with no usable users, controllers or assignments (one small job)."""
+    def check_not_empty(self, *names: str) -> None:
+        """Refuse a snapshot without usable rows in any of the named sources, by default all three (one small job)."""
         if self.allow_empty:
             return
-        probes = [df.limit(1).select(F.lit(name).alias("table_name")) for name, df in (
-            ("src_user", users.sync_candidates(self.tables["src_user"])),
-            ("src_controller", self.tables["src_controller"]),
-            ("src_assignment", self.tables["src_assignment"]))]
-        present = {r[0] for r in probes[0].unionByName(probes[1]).unionByName(probes[2]).collect()}
-        empty = [n for n in ("src_user", "src_controller", "src_assignment") if n not in present]
+        usable = {"src_user": lambda: users.sync_candidates(self.tables["src_user"]),
+                  "src_controller": lambda: self.tables["src_controller"],
+                  "src_assignment": lambda: self.tables["src_assignment"]}
+        names = names or tuple(usable)
+        probes = [usable[name]().limit(1).select(F.lit(name).alias("table_name")) for name in names]
+        present = {r[0] for r in reduce(DataFrame.unionByName, probes).collect()}
+        empty = [n for n in names if n not in present]
         if empty:
             raise EmptySnapshotError("empty snapshot for " + ", ".join(empty) + "; pass allow_empty=True")
 

@@ -79,8 +79,14 @@ def write_run(states: dict[str, DataFrame], folder: str) -> None:
 
 
 def write_next_ids(next_ids: DataFrame, folder: str) -> None:
-    """Record the next free id of the counter-fed tables beside the tables of a run."""
-    next_ids.coalesce(1).write.parquet(os.path.join(folder, "next_ids"))
+    """Record the next free id of the given counter-fed tables beside the tables, in place of an earlier one."""
+    (next_ids.withColumn("of", F.col("table_name")).coalesce(1).write.partitionBy("of")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(os.path.join(folder, "next_ids")))
+
+
+def read_next_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """``table_name`` and ``next_id`` as last recorded in ``folder``."""
+    return spark.read.parquet(os.path.join(folder, "next_ids")).select("table_name", "next_id")
 
 
 def write_changes(changes: DataFrame, path: str) -> None:
@@ -124,6 +130,12 @@ def record_run(spark: SparkSession, root: str, run_id: int, started_at: datetime
      .write.partitionBy("run").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(run_log_path(root)))
 
 
+def last_run_is_open(spark: SparkSession, root: str) -> bool:
+    """Whether the latest run in the log has not finished: it is active, or it stopped halfway."""
+    log = read_run_log(spark, root)
+    return log is not None and log.agg(F.max_by(F.col("finished_at").isNull(), "run_id")).first()[0]
+
+
 def current_state(spark: SparkSession, root: str, initial: str) -> tuple[str, int, int | None]:
     """``(folder, next_run_id, last_snapshot_id)`` from the run log; ``initial`` before any run."""
     log = read_run_log(spark, root)

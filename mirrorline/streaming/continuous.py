@@ -5,9 +5,9 @@ taken_at)`` written to a manifest folder after all of its files are in place,
 so a partial snapshot is never seen.  A Structured Streaming query reads the
 manifest folder; every micro-batch applies one sync run to the newest snapshot
 it contains (older ones are superseded, since each snapshot is complete).  The
-run time and the output folder are derived from the snapshot, so replaying a
-batch after a stop rewrites the same folder and an already applied snapshot is
-skipped.  Failed runs are logged and keep the previous state; the stream
+run time is the snapshot's, and each attempt is a run with a folder of its own, so
+a snapshot whose sync failed or stopped halfway is simply synced again; one that was
+applied is skipped.  Failed runs are logged and keep the previous state; the stream
 itself keeps going.  The streaming checkpoint records which manifests were
 consumed, so a restart resumes where it stopped.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from mirrorline.plans.run import run_sync
 from mirrorline.sources import sinks
+from mirrorline.sources.claims import RunActiveError
 
 MANIFEST_DDL = "snapshot_id bigint, path string, taken_at timestamp"
 INTERVAL = "120 seconds"
@@ -54,7 +55,11 @@ def _apply_batch(root: str, initial_target: str, allow_empty: bool, manifest_fol
                 return
             try:
                 run_sync(spark, snap["path"], root, initial_target, now=snap["taken_at"], snapshot_id=snap["snapshot_id"],
-                         output=os.path.join(root, "runs", f"snapshot-{snap['snapshot_id']}"), allow_empty=allow_empty)
+                         allow_empty=allow_empty)
+            except RunActiveError:
+                if retry_seconds is None:
+                    raise  # the snapshot was never tried: the stream must hand it out again
+                log.warning("snapshot %s waits for another sync under %s", snap["snapshot_id"], root)
             except Exception:
                 # The run log has the error; the previous state stays current and the stream goes on.
                 log.exception("sync of snapshot %s failed", snap["snapshot_id"])

@@ -11,7 +11,7 @@ from mirrorline.operators import merge
 from mirrorline.plans import migrate
 from mirrorline.plans.checks import assignment_orphans
 from mirrorline.sources.landing import land_sources
-from mirrorline.sources.sinks import reset_tables
+from mirrorline.sources.sinks import read_next_ids, reset_tables
 from mirrorline.sources.tables import Tables, table_path
 from mirrorline.streaming import continuous, user_dedup
 from mirrorline.plans.sync import TABLE_ORDER
@@ -75,7 +75,7 @@ def test_migration_stops_at_unknown_owner(spark, scratch):
     assert "OwnerId orphan" in steps[-1].error
     assert spark.read.parquet(table_path(out, "tgt_controller")).isEmpty()
     assert spark.read.parquet(table_path(out, "tgt_user")).count() == 2
-    listed = spark.read.parquet(os.path.join(out, "_report", "controllers", "orphans")).collect()
+    listed = spark.read.parquet(os.path.join(steps[-1].report, "orphans")).collect()
     assert [(r.UnitId, r.reference, r.value) for r in listed] == [(10, "OwnerId", 99)]
 
 
@@ -86,7 +86,7 @@ def test_failed_user_step_reports_each_violation(spark, scratch):
     out = os.path.join(scratch, "out")
     steps = migrate.migrate_all(spark, Tables(spark, folder), out, NOW)
     assert [(s.step, s.ok) for s in steps] == [("reset", True), ("users", False)]
-    report = os.path.join(out, "_report", "users")
+    report = steps[-1].report
     assert [tuple(r) for r in spark.read.parquet(os.path.join(report, "not_null")).collect()] == [
         ("tgt_user", 3, "CompanyId")]
     assert [(r.key_name, r.value, r.rows) for r in spark.read.parquet(os.path.join(report, "repeated")).collect()] \
@@ -127,12 +127,12 @@ def test_each_migration_step_runs_alone(spark, scratch):
     def step(name, source=folder):
         return migrate.main([source, out, "--step", name])
 
-    # Controllers need their owners and companies first.
-    assert step("controllers") == 1
+    # Controllers need their owners and companies first; a failed step can fail again, and then succeed.
+    assert [step("controllers"), step("controllers")] == [1, 1]
+    assert len(os.listdir(os.path.join(out, "_report", "controllers"))) == 2
     assert spark.read.parquet(table_path(out, "tgt_controller")).isEmpty()
-    out = os.path.join(scratch, "second")
-    reset_tables(spark, out)
     assert [step(name) for name in migrate.STEPS] == [0, 0, 0, 0]
+    assert {tuple(r) for r in read_next_ids(spark, out).collect()} == {("tgt_company", 8), ("tgt_assignment", 6)}
     assert [spark.read.parquet(table_path(out, s.target)).count() for s in migrate.STEPS.values()] == [2, 1, 1, 1]
     # A loaded table is not loaded again.
     assert step("users") == 1

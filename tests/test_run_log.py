@@ -1,7 +1,9 @@
 """The run log decides which state is current, so it must hold under failures; ids and streams over written tables."""
 
 import os
+import time
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from mirrorline import jobs
 from mirrorline.operators.merge import assign_ids
 from mirrorline.plans.run import run_sync
-from mirrorline.sources import sinks
+from mirrorline.plans.sync import EmptySnapshotError
+from mirrorline.sources import claims, sinks
 from mirrorline.sources.tables import table_path
 from mirrorline.streaming import continuous, user_dedup
+from tests.tables import ASSIGNMENT_DEFAULTS, CONTROLLER_DEFAULTS, USER_DEFAULTS, rows, write
 
 NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -39,20 +43,61 @@ def test_an_unexpected_failure_is_logged_and_raised(spark, scratch):
     assert row.ok is False and row.error and row.finished_at
 
 
-def test_a_failed_snapshot_is_tried_again(spark, scratch, monkeypatch):
-    tries = []
-
-    def fails_once(spark, *args, snapshot_id, **kwargs):
-        tries.append(snapshot_id)
-        if len(tries) == 1:
-            raise OSError("made up for this test")
-        sinks.record_run(spark, scratch, 2, NOW, NOW, True, None, "out", snapshot_id)
-
-    monkeypatch.setattr(continuous, "run_sync", fails_once)
-    batch = spark.createDataFrame([(7, "p", NOW)], continuous.MANIFEST_DDL)
-    continuous.announce_snapshot(spark, os.path.join(scratch, "manifests"), 7, "p", NOW)
-    continuous._apply_batch(scratch, "initial", False, os.path.join(scratch, "manifests"), 0.0)(batch, 0)
-    assert tries == [7, 7]
+def small_extract(spark, folder, **tables):
+    return write(spark, folder, **{
+        "src_user": rows(USER_DEFAULTS, [dict(UserId=1, Email="a@e.com")]), "src_controller": rows(CONTROLLER_DEFAULTS, [dict(UnitId=10, AccManagerId=1)]),
+        "src_assignment": rows(ASSIGNMENT_DEFAULTS, [dict(SeqKey=5, UserId=1, UnitId=10)]), **tables})
+
+
+def test_a_failed_snapshot_succeeds_once_it_is_mended(spark, scratch, monkeypatch):
+    folder, root, manifests = (os.path.join(scratch, name) for name in ("in", "root", "manifests"))
+    small_extract(spark, folder, src_assignment=[])
+    waits = []
+
+    def mend(seconds):
+        waits.append(seconds)
+        small_extract(spark, folder)
+
+    monkeypatch.setattr(continuous, "time", SimpleNamespace(sleep=mend))
+    continuous.announce_snapshot(spark, manifests, 7, folder, NOW)
+    batch = spark.createDataFrame([(7, folder, NOW)], continuous.MANIFEST_DDL)
+    apply = continuous._apply_batch(root, folder, False, manifests, 5.0)
+    apply(batch, 0)
+    log = sorted(sinks.read_run_log(spark, root).collect(), key=lambda r: r.run_id)
+    assert [(r.run_id, r.ok, r.snapshot_id) for r in log] == [(1, False, 7), (2, True, 7)] and waits[0] == 5.0
+    assert {r.table_name: r.rows_after for r in continuous.table_counts(spark, root, folder).collect()}["tgt_assignment"] == 1
+    # A replayed batch finds the snapshot applied.
+    apply(batch, 1)
+    assert sinks.read_run_log(spark, root).count() == 2
+
+
+def test_a_run_that_stopped_halfway_is_followed_by_another(spark, scratch):
+    folder, root = small_extract(spark, os.path.join(scratch, "in")), os.path.join(scratch, "root")
+    run_id, _ = claims.claim(spark, root, 1, False, 60)
+    spark.range(3).write.parquet(os.path.join(root, "runs", f"run-{run_id}", "landed", "src_user"))
+    # Claimed but not logged yet, and then logged without an end.
+    for _ in range(2):
+        with pytest.raises(claims.RunActiveError):
+            run_sync(spark, folder, root, folder, NOW)
+        sinks.record_run(spark, root, run_id, NOW, None, None, None, None)
+    done = run_sync(spark, folder, root, folder, NOW, lease=0.01)
+    assert done.ok and done.run_id == 2
+
+
+def test_a_claim_is_renewed_while_its_run_lasts(spark, scratch):
+    _, path = claims.claim(spark, scratch, 1, False, 60)
+    os.utime(path, (0, 0))
+    with claims.held(spark, path, 0.2):
+        time.sleep(1)
+    assert time.time() - os.path.getmtime(path) < 60
+
+
+def test_an_empty_source_is_refused_and_nothing_is_written(spark, scratch):
+    folder = small_extract(spark, os.path.join(scratch, "in"), src_user=rows(USER_DEFAULTS, [dict(UserId=1, Email=" ")]), src_controller=[], src_assignment=[])
+    for job in (jobs.sync_users, jobs.quiet_resync, jobs.sync_controllers, jobs.sync_assignments):
+        with pytest.raises(EmptySnapshotError):
+            job(spark, folder)
+        assert job(spark, folder, allow_empty=True).count() == 0
 
 
 def test_assigned_ids_are_distinct_without_gaps(spark, scratch):
