@@ -28,13 +28,14 @@ from mirrorline.functions import (
 )
 from mirrorline.operators import integrity, merge
 from mirrorline.operators.dedup import distinct_rows
+from mirrorline.operators.deletions import deletion_effects
 from mirrorline.operators.skew import skew_join
 from mirrorline.operators.validate import ValidationError
 from mirrorline.plans import assignments, checks, companies, controllers, migrate, reviews, users, views
 from mirrorline.plans.run import check_state, empty_summary, run_sync, stored_state
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import new_run_folder
-from mirrorline.sources import sinks
+from mirrorline.sources import delivery, sinks
 from mirrorline.sources.landing import land_sources
 from mirrorline.sources.tables import Tables, read_declared, table_path
 from mirrorline.spec import TARGETS
@@ -510,6 +511,18 @@ def empty_snapshot_guard(spark, folder, allow_empty: bool = False):
                       .otherwise(F.lit("refuse")).alias("sync_action"))
 
 
+def account_delete_impact(spark, folder):
+    """What goes with each account if it alone is deleted, directly and through the companies it manages."""
+    t = _t(spark, folder)
+    effects = deletion_effects({name: t[name] for name in TARGETS}, TARGETS, "tgt_user", unenforced=True)
+    counted = {"companies": ("tgt_company", "ManagerId"), "assignments": ("tgt_assignment", "UserId"), "identities": ("tgt_identity", "UserId"),
+               "mfa_factors": ("tgt_mfa_factor", "UserId"), "controllers_unowned": ("tgt_controller", "OwnerId"),
+               "controllers_without_company": ("tgt_controller", "CompanyId")}
+    of = lambda table, column: F.when((F.col("table_name") == table) & (F.col("column") == column), F.col("rows"))
+    wide = effects.groupBy(F.col("root").alias("UserId")).agg(*[F.sum(of(*place)).alias(c) for c, place in counted.items()])
+    return t["tgt_user"].select("UserId").join(wide, "UserId", "left").select("UserId", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counted])
+
+
 def cascade_user_deletes(spark, folder):
     """Child rows that go with the users a sync removes."""
     return _plan(spark, folder).cascaded_children()
@@ -616,7 +629,11 @@ def sync_run_counts(spark, folder):
 
 
 def write_change_set(spark, folder):
-    """Stage all changes of one sync as rows for a relational loader; next-state rows as JSON."""
+    """Deliver all changes of one sync as rows, next-state rows as JSON, and apply them to a copy of the target.
+
+    The delivery is published as a whole.  Inserts and updates are checked before anything is
+    deleted; if a rule is broken, the log says which and the copy is not written.
+    """
     plan = _plan(spark, folder)
     out = new_run_folder(spark, "changes")
     plan.store(os.path.join(out, "winners"), "winners")
@@ -630,8 +647,13 @@ def write_change_set(spark, folder):
         parts.append(mirrored.select(
             F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "action",
             F.when(F.col("action") != F.lit("delete"), F.to_json(F.struct(*cols), opts)).alias("row_values")))
-    sinks.write_changes(reduce(DataFrame.unionByName, parts), os.path.join(out, "staged"))
-    return spark.read.parquet(os.path.join(out, "staged"))
+    changes = delivery.delivered(spark, out, delivery.deliver(reduce(DataFrame.unionByName, parts), out))
+    try:
+        delivery.apply_delivery(spark, changes, {name: plan.tables[name] for name in TARGETS}, os.path.join(out, "applied"), plan.now_col)
+        log.info("the changed target is in %s", os.path.join(out, "applied"))
+    except ValidationError as err:
+        log.warning("changes not applied: %s", err)
+    return changes.drop("position")
 
 
 def continuous_sync(spark, folder):

@@ -89,11 +89,6 @@ def read_next_ids(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "next_ids")).select("table_name", "next_id")
 
 
-def write_changes(changes: DataFrame, path: str) -> None:
-    """Stage a change set as Parquet for a loader that applies it set-wise."""
-    changes.write.parquet(path)
-
-
 def write_changes_jdbc(changes: DataFrame, url: str, table: str, properties: dict | None = None,
                        batch_size: int = 10000) -> None:
     """Stage a change set in a new database table.
