@@ -123,7 +123,9 @@ def _in_long_stretches(docs: DataFrame, repeated: DataFrame, short: DataFrame, m
     side = F.explode(F.array("before", "after")).alias("side")
     short.select(side).where("side <> 0").distinct().write.parquet(f"{folder}/wanted")
     sides = repeated.where(F.col("words") < min_words).select("doc_id", "unit", "at", "words", side)
-    near = _shared(sides.join(docs.sparkSession.read.parquet(f"{folder}/wanted"), "side", "left_semi"), ["side"], F.struct("doc_id", "unit"), f"{folder}/sides")
+    # Written before they are grouped: a join that takes over this one's partitions can't split a common side over tasks.
+    sides.join(docs.sparkSession.read.parquet(f"{folder}/wanted"), "side", "left_semi").write.parquet(f"{folder}/candidates")
+    near = _shared(docs.sparkSession.read.parquet(f"{folder}/candidates"), ["side"], F.struct("doc_id", "unit"), f"{folder}/sides")
     near.groupBy("doc_id").agg(F.collect_set(F.struct("unit", "at", "words")).alias("units")).write.parquet(f"{folder}/near")
     texts = docs.join(docs.sparkSession.read.parquet(f"{folder}/near"), "doc_id")
     texts.select("doc_id", F.inline(stretches_around(F.col("text"), F.col("units"), min_words))).write.parquet(f"{folder}/stretches")
