@@ -30,13 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.llm.simhash import components
-from mirrorline.llm.words import NOT_SPACE, find_words, mixed, slices, word_hashes
+from mirrorline.llm.words import NOT_SPACE, SLICE, find_words, mixed, slices, word_hashes
 from mirrorline.session import new_run_folder
 
 #: Places of a signature, and places of a band.
 PLACES, BAND = 128, 4
 #: A block of a group: documents and bytes of their sets, about.
-BLOCK_DOCS, BLOCK_BYTES = 1000, 16 << 20
+BLOCK_DOCS, BLOCK_BYTES = 250, 16 << 20
+FILTER_BITS = 1 << 26
 
 _STEPS = np.arange(PLACES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -74,7 +75,7 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, shingle: int):
     """Sorted distinct shingle hashes of each text, a slice of texts at a time."""
-    for data, offsets in slices(texts):
+    for data, offsets in slices(texts, SLICE // 4):
         words = find_words(data, offsets, NOT_SPACE)
         hashes, sets = word_hashes(words), []
         for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
@@ -87,10 +88,10 @@ def shingle_sets(texts: pa.Array, shingle: int):
 
 
 def sketch(text: Column, shingle: int) -> Column:
-    """``n_shingles``, ``bands``, ``set_key`` (equal for equal sets) and ``shingles``, the set's hashes."""
-    kind = pa.struct([("n_shingles", pa.int64()), ("bands", pa.list_(pa.int64())), ("set_key", pa.binary()), ("shingles", pa.binary())])
+    """``n_shingles``, ``bands`` and ``set_key``, equal for equal sets of shingles."""
+    kind = pa.struct([("n_shingles", pa.int64()), ("bands", pa.list_(pa.int64())), ("set_key", pa.binary())])
 
-    @F.arrow_udf("struct<n_shingles:bigint,bands:array<bigint>,set_key:binary,shingles:binary>")
+    @F.arrow_udf("struct<n_shingles:bigint,bands:array<bigint>,set_key:binary>")
     def sketches(texts: pa.Array) -> pa.Array:
         parts = []
         for sets in shingle_sets(texts, shingle):
@@ -100,15 +101,43 @@ def sketch(text: Column, shingle: int) -> Column:
             if len(filled):
                 keys = band_keys(signatures(np.concatenate(sets), np.repeat(np.arange(len(filled)), sizes[filled]), len(filled)))
             bounds = np.concatenate([[0], np.cumsum((sizes > 0) * (PLACES // BAND))]).astype(np.int32)
-            raw = [s.tobytes() for s in sets]
-            parts.append(pa.StructArray.from_arrays([
-                pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel())),
-                pa.array([hashlib.blake2b(r, digest_size=16).digest() for r in raw], pa.binary()), pa.array(raw, pa.binary())], fields=list(kind)))
+            digests = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
+            parts.append(pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel())), digests], fields=list(kind)))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return sketches(text)
 
 
+def shingle_hashes(text: Column, shingle: int) -> Column:
+    """The text's sorted distinct shingle hashes, eight bytes each."""
+
+    @F.arrow_udf("binary")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([s.tobytes() for sets in shingle_sets(texts, shingle) for s in sets], pa.binary())
+
+    return hashes(text)
+
+
+def may_be_among(values: DataFrame):
+    """A test that all ``values`` (one column) pass and most others don't, from a table of FILTER_BITS bits on every worker.
+
+    It spares a shuffle the rows that a join would drop anyway.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    at = values.select(place(F.col(values.columns[0])).alias("at"))
+    words = at.groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = values.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def among(places: pa.Array) -> pa.Array:
+        places = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[places >> 6] >> (places & 63)) & 1 == 1)
+
+    return lambda c: among(place(c))
+
+
 def alike(percent: int):
     """Whether two sets have at least ``percent`` of their union in common."""
 
@@ -197,18 +226,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    all_docs = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), sketch(F.col("text"), shingle).alias("own"))
-                      .select("doc_id", "own.*", F.monotonically_increasing_id().alias("node")), "sketches")
+    all_docs = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", sketch(F.col("text"), shingle).alias("own"))
+                      .select("doc_id", "own.*", "text", F.monotonically_increasing_id().alias("node")), "sketches")
     filled = all_docs.where("n_shingles > 0")
     classes = stored(filled.groupBy("set_key").agg(F.min("node").alias("node"), F.min("doc_id").alias("least_id")), "classes")
     entries = filled.join(classes.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("band"))
     leaders = entries.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
     pairs = stored(entries.join(leaders, "band").where("node <> leader").select("leader", "node").distinct(), "pairs")
 
-    involved = pairs.select("node").union(pairs.select("leader")).distinct()
-    sets = stored(filled.select("node", "shingles").join(involved, "node", "left_semi"), "sets")
+    # Pairs and sets grow with the corpus, so neither side of their joins is ever broadcast.
+    involved = stored(pairs.select("node").union(pairs.select("leader")).distinct(), "involved")
+    candidates = filled.select("node", "text").where(may_be_among(involved)(F.col("node"))).join(involved.hint("merge"), "node", "left_semi")
+    sets = stored(candidates.select("node", shingle_hashes(F.col("text"), shingle).alias("shingles")), "sets")
     leading = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led_by"))
-    judged = stored(pairs.join(sets, "node").join(leading, "leader")
+    judged = stored(pairs.join(sets.hint("merge"), "node").join(leading.hint("merge"), "leader")
                     .select("leader", "node", alike(percent)("shingles", "led_by").alias("linked"), F.octet_length("shingles").alias("bytes")), "judged")
     links = judged.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     joined = stored(components(links), "joined")
@@ -223,7 +254,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     pair = lambda i, j: F.struct(F.least(i, j).alias("i"), F.greatest(i, j).alias("j"))
     cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: pair(F.col("block"), other))
     dealt = (members.join(groups, "leader").withColumn("block", block).select("leader", "node", "asked", F.inline(cells))
-             .join(sets, "node").repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j"))
+             .join(sets.hint("merge"), "node").repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j"))
     more = stored(dealt.mapInArrow(_compare_cells(percent), "a bigint, b bigint"), "more")
     found = stored(components(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(more)), "found")
 
