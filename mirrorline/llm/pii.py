@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.llm.samples import best_threshold
-from mirrorline.llm.spans import disjoint, replace_spans
+from mirrorline.llm.spans import disjoint, let, replace_spans, running
 
 #: Stands around matches while a text is cut at them; in the text itself it is replaced first.
 MARK, OTHER = "\x01", "\x02"
@@ -58,14 +58,14 @@ def matches(text: Column, pattern: str, needs: str) -> Column:
     marked = F.regexp_replace(F.translate(text, MARK, OTHER), pattern, f"{MARK}$0{MARK}")
     none = F.array().cast(SPAN)
 
-    def step(seen: Column, piece: Column) -> Column:
-        end = seen["at"] + F.char_length(piece)
-        span = F.struct(seen["at"].alias("start"), end.alias("end"), piece.alias("value"), seen["before"].alias("before"))
-        found = F.when(seen["inside"], F.concat(seen["found"], F.array(span))).otherwise(seen["found"])
-        return F.struct(end.alias("at"), (~seen["inside"]).alias("inside"), F.right(piece, F.lit(CONTEXT)).alias("before"), found.alias("found"))
+    def inside(both: Column) -> Column:
+        # Every second piece is a match.
+        pieces, ends = both["pieces"], both["ends"]
+        span = lambda p, i: F.struct(F.get(ends, i - 1).alias("start"), F.get(ends, i).alias("end"), p.alias("value"), F.right(F.get(pieces, i - 1), F.lit(CONTEXT)).alias("before"))
+        return F.filter(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, span(p, i))), lambda s: s.isNotNull())
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), none.alias("found"))
-    found = F.aggregate(F.split(marked, MARK, -1), begin, step, lambda s: s["found"])
+    ends = lambda pieces: F.struct(pieces.alias("pieces"), running(F.transform(pieces, F.char_length), lambda x, y: x + y).alias("ends"))
+    found = let(let(F.split(marked, MARK, -1), ends), inside)
     return F.when(text.rlike(needs) & text.rlike(pattern), found).otherwise(none)
 
 
