@@ -35,9 +35,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, normalise the archives, and list the records read back from them."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     root = new_run_folder(spark, "warc")
-    warc.revisited(pages, min_bytes=0).write.parquet(f"{root}/revisits")
     payload = F.coalesce(F.col("html"), F.lit(""))
-    records = pages.join(spark.read.parquet(f"{root}/revisits"), F.col("page_id") == F.col("id"), "left").select(warc.record_text(
+    records = warc.with_revisits(pages, min_bytes=0).select(warc.record_text(
         F.col("page_id"), F.col("url"), payload, warc.base32_sha1(payload), F.octet_length(payload), F.col("refers_to"), "2025-01-01T00:00:00Z"))
     warc.write_monolithic(records, f"{root}/raw")
     warc.normalise(spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{root}/raw").select("path"), root)

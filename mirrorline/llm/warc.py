@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mirrorline.session import new_run_folder
+
 END = b"\r\n\r\n"
 READ = 1 << 20
 INDEX = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("record_id", pa.string()), ("record_type", pa.string()),
@@ -42,13 +44,14 @@ def base32_sha1(payload: Column) -> Column:
 def record_text(record_id: Column, uri: Column, payload: Column, digest: Column, size: Column, refers_to: Column, date: str) -> Column:
     """A record up to the last line end, which the text writer adds.  A revisit carries no payload.
 
-    Line ends in the address would end its header, so they are dropped.
+    Line ends in the address would end its header, so they are dropped.  A null id is written
+    empty and read back as null.
     """
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     revisit = refers_to.isNotNull()
     return F.concat(
         F.lit("WARC/1.1\r\n"), header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        header("WARC-Record-ID", record_id), header("WARC-Date", F.lit(date)),
+        header("WARC-Record-ID", F.coalesce(record_id.cast("string"), F.lit(""))), header("WARC-Date", F.lit(date)),
         header("WARC-Target-URI", F.regexp_replace(F.coalesce(uri, F.lit("")), "[\r\n]", "")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)), header("X-Payload-Length", size),
         F.when(revisit, F.concat(header("WARC-Refers-To", refers_to), header("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
@@ -133,7 +136,7 @@ def normalise(files: DataFrame, folder: str) -> None:
                         deflate = zlib.compressobj(6, wbits=31)
                         member = deflate.compress(record) + deflate.flush()
                         out.write(member)
-                        rows.append((archive, offset, len(member), own["WARC-Record-ID"], own["WARC-Type"], own["WARC-Target-URI"], own.get("WARC-Refers-To"),
+                        rows.append((archive, offset, len(member), own["WARC-Record-ID"] or None, own["WARC-Type"], own["WARC-Target-URI"], own.get("WARC-Refers-To"),
                                      own["WARC-Payload-Digest"], int(own["X-Payload-Length"])))
                         offset += len(member)
                 yield _batch(rows, INDEX)
@@ -156,7 +159,7 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 own, payload = fields(header), rest[:-len(END)]
                 digest, stated = own["WARC-Payload-Digest"].removeprefix("sha1:"), int(own["X-Payload-Length"])
                 intact = own["WARC-Type"] == "revisit" or (len(payload) == stated and b32encode(hashlib.sha1(payload).digest()).decode() == digest)
-                rows.append((own["WARC-Record-ID"], own["WARC-Type"], own.get("WARC-Refers-To"), digest, stated, intact, payload if payloads else None))
+                rows.append((own["WARC-Record-ID"] or None, own["WARC-Type"], own.get("WARC-Refers-To"), digest, stated, intact, payload if payloads else None))
                 size += len(payload) * payloads + 200
                 if size > READ:
                     yield _batch(rows, RECORD)
@@ -166,9 +169,18 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
     return index.select("archive", "offset", "length").mapInArrow(opened, from_arrow_schema(RECORD))
 
 
-def revisited(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``id`` and ``refers_to`` of the pages whose payload of at least ``min_bytes`` bytes a page with a larger id has too."""
-    digests = pages.select(F.col("page_id").alias("id"), F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"), F.octet_length(F.coalesce("html", F.lit(""))).alias("size"))
-    digests = digests.where(F.col("size") >= min_bytes)
-    shared = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("least")).where("least < refers_to")
-    return digests.join(shared.select("digest", "refers_to"), "digest").where("id < refers_to").select("id", "refers_to").distinct()
+def with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """``pages`` with ``refers_to``, the largest id of a page with the same payload of at least ``min_bytes`` bytes.
+
+    It is null for that page itself, for pages that share with none, and for those without an
+    id.  Pages that repeat an id are judged each by its own payload.
+    """
+    payload = F.coalesce("html", F.lit(""))
+    digest = F.when(F.octet_length(payload) >= min_bytes, F.sha2(payload, 256))
+    shared = pages.select(F.col("page_id").alias("id"), digest.alias("digest")).where("digest is not null").groupBy("digest").agg(F.max("id").alias("largest"), F.min("id").alias("least"))
+    # Written first: a join with the grouping itself would keep its partitions, of which Spark can't split the large ones.
+    folder = new_run_folder(pages.sparkSession, "shared-payloads")
+    shared.where("least < largest").select("digest", "largest").write.parquet(folder)
+    known = pages.sparkSession.read.parquet(folder)
+    joined = pages.select(F.struct("*").alias("page"), digest.alias("own")).join(known, F.col("own") == F.col("digest"), "left")
+    return joined.select("page.*", F.when(F.col("page.page_id") < F.col("largest"), F.col("largest")).alias("refers_to"))
