@@ -95,7 +95,7 @@ def half_replaced(text: str, following: str) -> str:
 
 def _compared(batches):
     """Per document of a range: its fingerprint, its edited text's, and how near it is to that and to the next document."""
-    held, rows, size = None, [], 0
+    first, held, rows, size = None, None, [], 0
     columns = [f.name for f in RESULT]
     for batch in batches:
         for doc_id, text, part, copied in zip(*(batch.column(c) for c in ("doc_id", "text", "part", "copied"))):
@@ -104,10 +104,13 @@ def _compared(batches):
             if held and not held[2] and held[1] == current[1]:
                 rows.append(_row(held, current))
                 size += len(rows[-1][3])
-            held = current
+            first, held = first or current, current
             if size > 1 << 22:
                 yield pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in rows], RESULT)
                 rows, size = [], 0
+    if held and not held[2]:
+        # Only where no document has an id: the last one meets the first.
+        rows.append(_row(held, first))
     yield pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in rows], RESULT)
 
 

@@ -10,7 +10,8 @@ def in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
     """``rows`` by descending ``doc_id``, dealt into ranges that each end with the row that follows.
 
     Columns ``part`` and ``copied`` are added; a partition holds whole parts, one after
-    another.  After the smallest id comes the largest again.  Null ids follow the smallest.
+    another.  After the smallest id comes the largest again.  Null ids follow the smallest; if
+    there are no others, nothing follows the last row.
 
     The bounds are quantiles of all ids, taken once and then fixed, so that a task that
     runs again deals alike.  The driver holds two ids a range.
@@ -22,6 +23,7 @@ def in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
     tops = sorted((r[0], r[1]) for r in ids.where("doc_id is not null").groupBy(part.alias("part")).agg(F.max("doc_id")).collect())
     # The largest id of a part follows the next part above it; that of the highest part follows the lowest.
     follows = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
+    part = F.when(F.col("doc_id").isNull(), tops[0][0] if tops else 0).otherwise(part)
     copies = rows.sparkSession.createDataFrame(list(follows.items()), "top bigint, target int")
     places = F.when(F.col("target").isNull(), F.array(F.struct(part.alias("part"), F.lit(False).alias("copied")))).otherwise(
         F.array(F.struct(part.alias("part"), F.lit(False).alias("copied")), F.struct(F.col("target").alias("part"), F.lit(True).alias("copied"))))

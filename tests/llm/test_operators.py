@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -13,7 +14,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mirrorline.llm import chunks, decontaminate, licenses, pii, quality, repeats, simhash, spans, tokens, toxicity, warc
+from mirrorline.llm import chunks, decontaminate, jobs, licenses, pii, quality, repeats, simhash, spans, tokens, toxicity, warc
 from mirrorline.session import new_run_folder
 
 ODD = [None, "", " ", "\n\n", "a", "é", "日本 語", "x" * 70_000, "word " * 20_000, "A\tb\x0bc  d", "\x01\x02", "same text here", "same text here"]
@@ -65,10 +66,10 @@ def test_archives_are_normalised_and_read_back(spark):
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     root = new_run_folder(spark, "warc")
     payload = F.coalesce("html", F.lit(""))
-    revisits = warc.revisited(table, 0)
-    assert {tuple(r) for r in revisits.collect()} == {(1, 7), (2, 7), (3, 4)}
-    assert {tuple(r) for r in warc.revisited(table, 1).collect()} == {(1, 7), (2, 7)}
-    records = table.join(revisits, F.col("page_id") == F.col("id"), "left").select(warc.record_text(
+    revisits = lambda least: {(r.page_id, r.refers_to) for r in warc.with_revisits(table, least).collect() if r.refers_to is not None}
+    assert revisits(0) == {(1, 7), (2, 7), (3, 4)}
+    assert revisits(1) == {(1, 7), (2, 7)}
+    records = warc.with_revisits(table, 0).select(warc.record_text(
         F.col("page_id"), F.col("url"), payload, warc.base32_sha1(payload), F.octet_length(payload), F.col("refers_to"), "2025-01-01T00:00:00Z"))
     warc.write_monolithic(records.coalesce(2), f"{root}/raw")
     warc.normalise(spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{root}/raw").select("path"), root)
@@ -86,6 +87,15 @@ def test_archives_are_normalised_and_read_back(spark):
             assert gzip.decompress(f.read(entry.length)).startswith(b"WARC/1.1\r\n")
 
 
+def test_every_page_is_archived_whatever_its_id(spark, scratch):
+    pages = [(1, "u", "same"), (1, "u", "other"), (9, "u", "same"), (None, "u", "same"), (None, None, None)]
+    for rows in (pages, pages[3:], []):
+        spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1).write.mode("overwrite").parquet(f"{scratch}/pages.parquet")
+        found = [(r.page_id, r.payload_bytes, r.refers_to) for r in jobs.page_archives(spark, scratch).collect()]
+        want = [(i, len(html or ""), 9 if (i, html) == (1, "same") else None) for i, _, html in rows]
+        assert sorted(found, key=str) == sorted(want, key=str)
+
+
 # Licenses
 
 def test_templates_take_optional_and_replaceable_wording():
@@ -246,6 +256,19 @@ def test_a_secret_needs_no_digit_anywhere(spark):
     assert [tuple(s) for s in pii.with_spans(docs, pii.train_pii(spark)).first().more] == [("secret", 12, 40)]
 
 
+def test_many_addresses_cost_their_number(spark):
+    # Made-up addresses.  A cost that grew with the square of their number would take 16 times as long.
+    model, took = pii.train_pii(spark), []
+    for n in (100, 8_000, 32_000):
+        text = " ".join(f"a{i}@b.co" for i in range(n))
+        begin = time.perf_counter()
+        row = pii.with_spans(spark.createDataFrame([(text,)], "text string"), model).select("fixed", pii.redacted(F.col("row.text"), F.col("fixed")).alias("clean")).first()
+        took.append(time.perf_counter() - begin)
+        assert [(s.start, s.end) for s in row.fixed] == [m.span() for m in re.finditer(r"\S+", text)]
+        assert row.clean == " ".join(["[EMAIL]"] * n)
+    assert took[2] < 8 * took[1]
+
+
 def test_redaction_joins_overlapping_spans(spark):
     span = lambda k, a, b: (k, a, b)
     df = spark.createDataFrame([("é0123456789", [span("b", 3, 6), span("a", 1, 4), span("c", 8, 9)]), ("none", [])], "text string, s array<struct<kind:string,start:int,end:int>>")
@@ -317,4 +340,7 @@ def test_every_document_meets_the_next(spark, odd):
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert r.n_chars == len(text[r.doc_id]) and r.near_next == chunks.containment(r.fingerprint, chunks.fingerprint(text[following[r.doc_id]]))
     assert chunks.fingerprints_and_edits(odd).count() == len(ODD)
+    for few in ([5, 4, None], [None], [None, None, None], [7]):
+        table = spark.createDataFrame([(i, "some text") for i in few], "doc_id bigint, text string")
+        assert sorted((r.doc_id for r in chunks.fingerprints_and_edits(table).collect()), key=str) == sorted(few, key=str)
     assert chunks.fingerprints_and_edits(odd.limit(0)).count() == 0
