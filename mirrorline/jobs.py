@@ -29,9 +29,12 @@ from mirrorline.functions import (
 from mirrorline.operators import integrity, merge
 from mirrorline.operators.dedup import distinct_rows
 from mirrorline.operators.deletions import deletion_effects
+from mirrorline.operators.ranges import key_ranges
 from mirrorline.operators.skew import skew_join
 from mirrorline.operators.validate import ValidationError
-from mirrorline.plans import assignments, checks, companies, controllers, migrate, reviews, users, views
+from mirrorline.plans import (
+    assignments, checks, companies, controllers, history, migrate, quarantine, ranks, reviews, users, views,
+)
 from mirrorline.plans.run import check_state, empty_summary, run_sync, stored_state
 from mirrorline.plans.sync import SyncPlan
 from mirrorline.session import new_run_folder
@@ -807,3 +810,42 @@ def merge_duplicate_accounts(spark, folder, out: str | None = None):
 def sync_outages(spark, folder):
     """Periods in which no sync succeeded, with their errors."""
     return status.outages(read_declared(spark, folder, "sync_run"))
+
+
+def sign_in_gaps(spark, folder):
+    """Active users who can't sign in, or who lack the second factor that the source requires."""
+    t = _t(spark, folder)
+    return reviews.sign_in_gaps(t["src_user"], t["tgt_user"], t["tgt_identity"], t["tgt_mfa_factor"])
+
+
+def access_history(spark, folder, now: datetime | None = None, root: str | None = None):
+    """Periods of access to controllers, carried through the next sync.
+
+    ``root`` is where the history is kept; without one, a new history begins.
+    """
+    root = root or os.path.join(new_run_folder(spark, "access-history"), "periods")
+    return history.record_access(spark, root, user_controllers(spark, folder), reachable_controllers(spark, folder), now or RUN_TIME)
+
+
+def grant_owner_ranks(spark, folder, now: datetime | None = None):
+    """Owners without the owner rank on their controller; the assignments that grant it are written to a fresh folder."""
+    t = _t(spark, folder)
+    out = os.path.join(new_run_folder(spark, "owner-ranks"), "missing")
+    ranks.missing_owner_ranks(t["tgt_controller"], t["tgt_user"], t["tgt_assignment"]).write.parquet(out)
+    missing = spark.read.parquet(out)
+    _checked(spark, ranks.grant(missing, t["tgt_assignment"], now or RUN_TIME), "tgt_assignment")
+    return missing
+
+
+def migrate_with_quarantine(spark, folder, now: datetime | None = None):
+    """Fill an empty target with all rows that fit; those set aside, each with its reason."""
+    out = new_run_folder(spark, "migration")
+    log.info("the target is in %s", out)
+    return quarantine.migrate_what_fits(spark, _t(spark, folder), out, now or RUN_TIME)
+
+
+def extract_ranges(spark, folder, parts: int = 16):
+    """Key ranges of nearly equal size of each source table, for a parallel extract."""
+    found = [(name, i, r.lower, r.upper, r.rows) for name, key in (("src_user", "UserId"), ("src_controller", "UnitId"), ("src_assignment", "SeqKey"))
+             for i, r in enumerate(key_ranges(read_declared(spark, folder, name), key, parts), 1)]
+    return spark.createDataFrame(found, "table_name string, part int, lower_key bigint, upper_key bigint, row_count bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorline.functions.text import is_blank
+from mirrorline.operators.integrity import flag_referenced
 from mirrorline.operators.skew import skew_join
 from mirrorline.plans.users import NO_MOBILE
 
@@ -67,3 +68,15 @@ def alarm_recipients(tgt_controller: DataFrame, tgt_assignment: DataFrame, tgt_u
     return tgt_controller.where("Activated").select("UnitId", "SystemId").join(reached, "UnitId", "left").select(
         "UnitId", "SystemId", F.coalesce("sms_numbers", nobody).alias("sms_numbers"),
         F.coalesce("emails", nobody).alias("emails"))
+
+
+def sign_in_gaps(src_user: DataFrame, tgt_user: DataFrame, tgt_identity: DataFrame, tgt_mfa_factor: DataFrame) -> DataFrame:
+    """Active users who can't sign in, or whose second factor is missing or no longer asked for; a row per problem."""
+    people = tgt_user.where("Activated").select("UserId", "PasswordHash", F.coalesce("MfaEnabled", F.lit(False)).alias("asked"))
+    people = flag_referenced(people, "UserId", tgt_identity, "UserId", "linked")
+    people = flag_referenced(people, "UserId", tgt_mfa_factor.where("IsEnabled AND IsVerified"), "UserId", "has_factor")
+    people = flag_referenced(people, "UserId", src_user.where("RequiresTwoFactorAuth"), "UserId", "required")
+    problems = F.array(F.when((F.col("PasswordHash") == "") & ~F.col("linked"), F.lit("no_credential")),
+                       F.when(F.col("asked") & ~F.col("has_factor"), F.lit("no_factor")),
+                       F.when(~F.col("asked") & F.col("required"), F.lit("factor_not_required")))
+    return people.select("UserId", F.explode(F.array_compact(problems)).alias("problem"))

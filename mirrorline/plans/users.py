@@ -46,6 +46,11 @@ def sync_candidates(src_user: DataFrame) -> DataFrame:
     return keyed.where(F.col("Email").isNotNull() & (F.col("email_key") != F.lit("")))
 
 
+def survivor_priorities(df: DataFrame) -> list:
+    """Which user of an email address survives: an activated one, then a manager, then the newest."""
+    return [to_flag(df, "Activated", lenient=True), F.col("UserTypeId").eqNullSafe(F.lit(MANAGER_TYPE)), F.col("UserId")]
+
+
 def dedup_by_email(src_user: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One winner per email key, with the number of candidates of the key.
 
@@ -55,10 +60,7 @@ def dedup_by_email(src_user: DataFrame, columns: list[str] | None = None) -> Dat
     """
     candidates = sync_candidates(src_user)
     columns = columns if columns is not None else src_user.columns
-    priorities = [to_flag(candidates, "Activated", lenient=True),
-                  F.col("UserTypeId").eqNullSafe(F.lit(MANAGER_TYPE)),
-                  F.col("UserId")]
-    return top_per_key(candidates, ["email_key"], priorities, columns, count_as="candidates")
+    return top_per_key(candidates, ["email_key"], survivor_priorities(candidates), columns, count_as="candidates")
 
 
 def duplicate_accounts(src_user: DataFrame) -> DataFrame:
@@ -80,7 +82,12 @@ def _roles(df: DataFrame) -> list:
 def migrate_rows(src_user: DataFrame) -> DataFrame:
     """Rows a strict migration writes: every user with a non-NULL email."""
     df = src_user.where(F.col("Email").isNotNull())
-    return df.select(
+    return df.select(*migrate_columns(df))
+
+
+def migrate_columns(df: DataFrame) -> list:
+    """The target's columns from those of the source, under the migration's rules."""
+    return [
         F.col("UserId"), F.col("CompanyId"), F.col("Email"),
         to_flag(df, "Activated").alias("EmailVerified"),
         default_if_empty("Mobile", NO_MOBILE).alias("Mobile"),
@@ -95,7 +102,7 @@ def migrate_rows(src_user: DataFrame) -> DataFrame:
         utc("LastLoginTime").alias("LastLoginTime"),
         utc("DateCreated").alias("CreatedAt"),
         utc("LastUpdateDate").alias("UpdatedAt"),
-    )
+    ]
 
 
 def sync_rows(winners: DataFrame, now: datetime) -> DataFrame:

@@ -106,20 +106,25 @@ class Tables:
             self._frames[name] = read_declared(self.spark, folder, name)
         return self._frames[name]
 
+
 def snapshot_scan(spark: SparkSession, source: str | dict, columns: list[str] | None = None,
                   where=None, name: str | None = None) -> DataFrame:
     """Read a whole source table: a Parquet path, or a JDBC source given as a dict.
 
     A JDBC source is ``{"url", "table", "properties"}`` plus optional
+    ``predicates``, one condition for each parallel query, as
+    :func:`mirrorline.operators.ranges.range_predicates` makes them from an earlier extract; or
     ``partition_column``, ``lower_bound``, ``upper_bound`` and
-    ``num_partitions``, so the read is split into parallel range queries on a
-    numeric key instead of one connection reading everything.  The column list
+    ``num_partitions`` for evenly spaced ranges of a numeric key.  With neither, one
+    connection reads everything.  The column list
     and predicate are pushed to the source.
     """
     use_utc(spark)
     if isinstance(source, dict):
         props = dict(source.get("properties", {}))
-        if source.get("partition_column"):
+        if source.get("predicates"):
+            df = spark.read.jdbc(source["url"], source["table"], predicates=source["predicates"], properties=props)
+        elif source.get("partition_column"):
             df = spark.read.jdbc(source["url"], source["table"], column=source["partition_column"],
                                  lowerBound=source["lower_bound"], upperBound=source["upper_bound"],
                                  numPartitions=source.get("num_partitions", 8), properties=props)
