@@ -84,23 +84,29 @@ def margins(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
         words = find_words(data, offsets)
         hashes, first = word_hashes(words), words.first
         at, rank = model.known.find(hashes)
-        # Where no word is known every filter gives zero, so only the surroundings of known words count.
+        # Where no word is known every filter gives zero, so only the surroundings of known words are worked out.
         owner = np.searchsorted(first, at, "right") - 1
         pooled = []
         for kernel in shares:
-            best = np.zeros((len(first) - 1, FILTERS), np.float32)
+            best = np.full((len(first) - 1, FILTERS), -np.inf, np.float32)
+            seen = np.zeros(len(hashes) + 1, np.int64)
             row = np.zeros(len(hashes) + len(kernel), np.int32)
             row[at] = rank + 1
             for back in range(len(kernel)):
                 begin = at - back
                 fits = (begin >= 0) & (begin >= first[owner])
                 b, o = begin[fits], owner[fits]
+                seen[b + 1] = 1
                 value = np.zeros((len(b), FILTERS), np.float32)
                 for k, share in enumerate(kernel):
                     value += np.where((b + k < first[o + 1])[:, None], share[row[b + k]], 0)
                 starts = np.flatnonzero(np.diff(o, prepend=-1))
                 if len(starts):
                     best[o[starts]] = np.maximum(best[o[starts]], np.maximum.reduceat(value, starts, axis=0))
+            # Zero is among the values of texts with other places, and stands for texts without words.
+            places = np.cumsum(seen)[first]
+            others = (np.diff(places) < np.diff(first)) | (np.diff(first) == 0)
+            best[others] = np.maximum(best[others], 0)
             pooled.append(best)
         outputs.append(np.maximum(np.concatenate(pooled, axis=1) + model.bias, 0) @ model.output[:-1] + model.output[-1])
         kinds = len(FUNCTION_WORDS) + 1

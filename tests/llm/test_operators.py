@@ -158,6 +158,26 @@ def test_toxicity_separates_held_out_texts(spark, odd):
     assert all(0 <= r[0] <= 1 for r in odd.select(toxicity.toxicity_score(F.col("text"), toxicity.fit([]))).collect())
 
 
+def test_toxicity_scores_as_the_network_was_trained():
+    import numpy as np
+    import pyarrow as pa
+    from mirrorline.llm.words import hashes_of
+    model = toxicity.fit(labelled(300, 2, ["vile"]))
+    model.embeddings[1:] -= 1
+    known = words(400, 1)
+    texts = ["", "unseen", known[0], " ".join(known[:3]), " ".join(known[:40]), " ".join(known[:5] + ["unseen"] * 4 + known[:2]), "unseen " + known[1]]
+    margins, _ = toxicity.margins(model, pa.array(texts))
+    for text, margin in zip(texts, margins):
+        hashes = hashes_of(text)
+        at, rank = model.known.find(hashes)
+        row = np.zeros(len(hashes), int)
+        row[at] = rank + 1
+        first = np.array([0, len(row)])
+        pooled = toxicity._highest(toxicity._windows(row, first, model.embeddings[row], model.filters), first) if len(row) else np.zeros((1, len(model.bias)))
+        plain = np.maximum(pooled + model.bias, 0) @ model.output[:-1] + model.output[-1]
+        assert abs(plain[0] - margin) < 1e-4
+
+
 def test_quality_separates_held_out_texts(spark, odd):
     texts = [(t.upper().replace(" ", "!! ") if y else t, 1 - y) for t, y in labelled(600, 4, ["x"])]
     model = quality.fit(texts[:400])
@@ -203,6 +223,23 @@ def test_passages_with_substituted_words_are_found_whole(spark):
     assert [found[i] for i in range(80)] == [[(1, 11, 13)]] * 78 + [[(2, 17, 20)], []]
 
 
+def test_a_joined_benchmark_finds_what_a_sent_one_does(spark):
+    around, item, longer = words(30, 22), words(13, 20), words(40, 21)
+    texts = [around, around + item + around, around + [w if i % 7 else "zzz" for i, w in enumerate(longer)] + around, ["one", "more", "thing"],
+             ["one", "more"], longer + around + longer, ["same"] * 900, item[:5], []]
+    rows = [(i % 3 or None, " ".join(t), i) for i, t in enumerate(texts + texts[:3])] + [(1, None, -1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest int")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(longer)), (3, "More, thing"), (None, " ".join(["same"] * 50)), (5, None), (6, " ".join(item)), (7, "")],
+                                      "item_id bigint, text string")
+    found = [sorted(((r.row.digest, [tuple(o) for o in sorted(r.overlaps, key=str)]) for r in decontaminate.with_overlaps(docs, benchmark, sent_bytes=most).collect()))
+             for most in (1 << 20, 0)]
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    by_row = {k: [(o[0], o[2]) for o in v] for k, v in found[0]}
+    assert by_row[1] == [(1, 13), (6, 13)] and by_row[2] == [(2, 39)] and by_row[3] == [(3, 2)] and by_row[6] == [(None, 50)]
+    assert by_row[5] == [(2, 40), (2, 40)] and not any(by_row[k] for k in (0, 4, 7, 8, -1))
+    assert {tuple(o[3:]) for k, v in found[0] if k == 6 for o in v} == {(0, 900 * 5 - 1)}
+
+
 # Repeats
 
 def test_long_repeats_go_and_the_first_stays(spark, odd):
