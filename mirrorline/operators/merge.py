@@ -108,6 +108,13 @@ def next_state(mirrored: DataFrame) -> DataFrame:
     return mirrored.where(F.col("action") != F.lit("delete")).drop("action")
 
 
+def change_counts() -> list[Column]:
+    """Aggregates over mirrored rows: how many are inserted, updated and deleted, and how many the next state has."""
+    counted = [F.count_if(F.col("action") == a).alias(done)
+               for a, done in (("insert", "inserted"), ("update", "updated"), ("delete", "deleted"))]
+    return [*counted, F.count_if(F.col("action") != "delete").alias("rows_after")]
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``ON CONFLICT DO NOTHING``: rows whose key exists in the target are skipped."""
     new = rows.join(target.select(key), key, "left_anti")

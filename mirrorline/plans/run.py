@@ -37,11 +37,12 @@ def run_sync(spark: SparkSession, source_folder: str, root: str, initial_target:
 
     The current state is the folder of the latest successful run in the run log
     under ``root`` (``initial_target`` before the first run).  The sources are
-    landed once into the run folder; the shared intermediates (dedup winners
-    and the three mirrors) are stored there too, all six next states are validated,
-    then written to the run folder, and the run is logged.  The log holds the run from its start on.
-    A failed run is logged with its error and changes nothing; errors other than
-    broken rules and schemas are raised after that.
+    landed once into the run folder, and the dedup winners are stored there too.  All six
+    next states are written to the run folder, which counts their changes, then validated
+    as written; the run's success in the log makes them current.  A successful run keeps
+    one copy of each table and the rows set aside.  The log holds the run from its start on.
+    A failed run is logged with its error, changes nothing and keeps all it wrote for
+    inspection; errors other than broken rules and schemas are raised after that.
 
     Every run has an id and a folder of its own, so a failed or stopped one can simply be
     repeated.  While a run is active, another under the same root is refused with
@@ -70,12 +71,12 @@ def _claimed_run(spark: SparkSession, source_folder: str, root: str, current: st
         staged = os.path.join(out, "staged")
         plan.store(staged, "winners")
         plan.winner_ids = plan.winners.select("UserId")
-        plan.store(staged, "removed_users", "removed_units", "users_mirror", "controllers_mirror", "assignments_mirror")
-        states = plan.next_states()
+        plan.store(staged, "removed_users", "removed_units")
+        changes = sinks.write_mirrors(spark, plan.mirrors(), out)
+        states = {name: spark.read.parquet(table_path(out, name)) for name in TARGETS}
         plan.validate(states)
-        sinks.write_run(states, out)
         sinks.write_next_ids(next_ids(states["tgt_company"], states["tgt_assignment"]), out)
-        plan.summary().coalesce(1).write.parquet(os.path.join(out, "summary"))
+        spark.createDataFrame(changes, SUMMARY_DDL).coalesce(1).write.parquet(os.path.join(out, "summary"))
         summary = spark.read.parquet(os.path.join(out, "summary"))
     except Exception as err:
         expected = isinstance(err, (ValidationError, SchemaError))
@@ -85,6 +86,8 @@ def _claimed_run(spark: SparkSession, source_folder: str, root: str, current: st
             raise
         return RunRecord(run_id, False, None, error, None)
     sinks.record_run(spark, root, run_id, started, datetime.now(timezone.utc), True, None, out, snapshot_id)
+    # The tables are complete now: what they were made from would only double the storage.
+    sinks.remove_written(spark, [os.path.join(out, "landed"), staged])
     return RunRecord(run_id, True, out, None, summary)
 
 

@@ -3,8 +3,8 @@
 :class:`SyncPlan` builds the next state of all six target tables lazily, in the
 order the run applies them: user deletes cascade to assignments, sign-in
 identities and second factors, and null controller owners, before controllers
-and assignments are mirrored.  :func:`run_sync` validates all next states, writes
-them to a fresh run folder and records the run in the run log, which is also
+and assignments are mirrored.  :func:`run_sync` writes all next states to a fresh
+run folder, validates them there and records the run in the run log, which is also
 the commit record: the current state is the folder of the latest successful
 run.  A failed run writes nothing that readers follow.
 """
@@ -157,10 +157,6 @@ class SyncPlan:
         return joined.select(*cols, merge.action().alias("action"))
 
     # children of users ---------------------------------------------------
-    def _cascade(self, name: str) -> DataFrame:
-        t = self.tables[name].select(*TARGETS[name].columns)
-        return integrity.cascade_delete(t, "UserId", self.removed_user_keys, "UserId")
-
     def cascaded_children(self) -> DataFrame:
         """``(child_table, child_id, UserId)`` for every child row of a removed user."""
         parts = []
@@ -172,17 +168,29 @@ class SyncPlan:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     # next states ---------------------------------------------------------
-    def next_states(self) -> dict[str, DataFrame]:
-        if "next" not in self._cache:
-            self._cache["next"] = {
-                "tgt_user": merge.next_state(self.users_mirror),
-                "tgt_company": self.companies_next,
-                "tgt_controller": merge.next_state(self.controllers_mirror),
-                "tgt_assignment": merge.next_state(self.assignments_mirror),
-                "tgt_identity": self._cascade("tgt_identity"),
-                "tgt_mfa_factor": self._cascade("tgt_mfa_factor"),
+    def _kept_or_deleted(self, name: str, fk: str, deletes: bool = True) -> DataFrame:
+        """A table that a sync only deletes from: its rows, those of removed users marked as deleted."""
+        rows = self.tables[name].select(*TARGETS[name].columns)
+        if not deletes:
+            return rows.withColumn("action", F.lit("keep"))
+        marked = integrity.flag_referenced(rows, fk, self.removed_user_keys, "UserId", "_gone")
+        return marked.withColumn("action", F.when(F.col("_gone"), F.lit("delete")).otherwise(F.lit("keep"))).drop("_gone")
+
+    def mirrors(self) -> dict[str, DataFrame]:
+        """Per target table its next rows and those it loses, with what the run does to each as ``action``."""
+        if "mirrors" not in self._cache:
+            self._cache["mirrors"] = {
+                "tgt_user": self.users_mirror,
+                "tgt_company": self._kept_or_deleted("tgt_company", "ManagerId", self.company_policy == "cascade"),
+                "tgt_controller": self.controllers_mirror,
+                "tgt_assignment": self.assignments_mirror,
+                "tgt_identity": self._kept_or_deleted("tgt_identity", "UserId"),
+                "tgt_mfa_factor": self._kept_or_deleted("tgt_mfa_factor", "UserId"),
             }
-        return self._cache["next"]
+        return self._cache["mirrors"]
+
+    def next_states(self) -> dict[str, DataFrame]:
+        return {name: merge.next_state(rows) for name, rows in self.mirrors().items()}
 
     def specs(self) -> dict:
         if self.company_policy != "cascade":
@@ -203,42 +211,9 @@ class SyncPlan:
                                 guaranteed=self.GUARANTEED)
 
     def summary(self) -> DataFrame:
-        """``(table_name, inserted, updated, deleted, rows_after)`` relative to the current tables.
-
-        Users, controllers and assignments are counted from the ``action`` of
-        their mirror (one pass each); companies are unchanged; identities and
-        second factors only lose the rows of removed users.
-        """
-        def by_action(name: str, mirrored: DataFrame) -> DataFrame:
-            return mirrored.agg(
-                F.count_if(F.col("action") == "insert").alias("inserted"),
-                F.count_if(F.col("action") == "update").alias("updated"),
-                F.count_if(F.col("action") == "delete").alias("deleted"),
-                F.count_if(F.col("action") != "delete").alias("rows_after"),
-            ).select(F.lit(name).alias("table_name"), "*")
-
-        def only_deletes(name: str, fk: str, applies: bool = True) -> DataFrame:
-            current = self.tables[name].select(fk)
-            if applies:
-                marks = self.removed_users.select(F.col("UserId").alias("_gone"))
-                current = current.join(marks, F.col(fk) == F.col("_gone"), "left")
-                gone = F.col("_gone").isNotNull()
-            else:
-                gone = F.lit(False)
-            return current.agg(F.lit(0).alias("inserted"), F.lit(0).alias("updated"),
-                               F.count_if(gone).alias("deleted"), F.count_if(~gone).alias("rows_after")
-                               ).select(F.lit(name).alias("table_name"), "*")
-
-        parts = [by_action("tgt_user", self.users_mirror),
-                 only_deletes("tgt_company", "ManagerId", self.company_policy == "cascade"),
-                 by_action("tgt_controller", self.controllers_mirror),
-                 by_action("tgt_assignment", self.assignments_mirror),
-                 only_deletes("tgt_identity", "UserId"), only_deletes("tgt_mfa_factor", "UserId")]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("table_name", *[F.col(c).cast("bigint").alias(c) for c in
-                                          ("inserted", "updated", "deleted", "rows_after")])
+        """``(table_name, inserted, updated, deleted, rows_after)`` relative to the current tables, without writing."""
+        return reduce(DataFrame.unionByName, [rows.agg(*merge.change_counts()).select(F.lit(name).alias("table_name"), "*")
+                                              for name, rows in self.mirrors().items()])
 
     def check_not_empty(self, *names: str) -> None:
         """Refuse a snapshot without usable rows in any of the named sources, by default all three (one small job)."""

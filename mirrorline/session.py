@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Adaptive execution re-plans joins from run-time
@@ -91,3 +94,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def for_each_table(spark: SparkSession, names: Iterable[str], job: Callable[[str], object]) -> list:
+    """Run the same job for several tables side by side; the results in the order of ``names``.
+
+    Executors that one table's last tasks leave idle go on with the next table.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(len(names)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(job), name) for name in names]]

@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorline.operators.columns import apply_defaults
+from mirrorline.operators.merge import change_counts, next_state
 from mirrorline.operators.validate import ValidationError, raise_if_violated, state_violations
+from mirrorline.session import for_each_table
 from mirrorline.spec import TARGETS
 from mirrorline.sources.tables import path_exists, table_path
 
@@ -78,6 +80,27 @@ def write_run(states: dict[str, DataFrame], folder: str) -> None:
         df.select(*TARGETS[name].columns).write.parquet(table_path(folder, name))
 
 
+def write_mirrors(spark: SparkSession, mirrors: dict[str, DataFrame], folder: str) -> list[tuple]:
+    """Write the next state of every mirrored table to ``folder``.
+
+    Returns ``(table, inserted, updated, deleted, rows_after)`` for each, counted as its
+    rows pass on their way to the files, so that no mirror is computed twice.
+    """
+    def write(name: str) -> tuple:
+        passed = Observation()
+        write_run({name: next_state(mirrors[name].observe(passed, *change_counts()))}, folder)
+        return name, *[passed.get[c] for c in ("inserted", "updated", "deleted", "rows_after")]
+
+    return for_each_table(spark, mirrors, write)
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Remove tables that the calling run wrote for its own use; never call it for a path that came from elsewhere."""
+    for path in paths:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write_next_ids(next_ids: DataFrame, folder: str) -> None:
     """Record the next free id of the given counter-fed tables beside the tables, in place of an earlier one."""
     (next_ids.withColumn("of", F.col("table_name")).coalesce(1).write.partitionBy("of")

@@ -108,6 +108,16 @@ def test_landing_sets_aside_keyless_and_repeated_rows(spark, scratch):
     assert {(r.SeqKey, r.copies) for r in aside} == {(1, 2), (None, 1)} and len(aside) == 2
 
 
+def test_landing_keeps_different_rows_that_share_a_key(spark, scratch):
+    a = rows(ASSIGNMENT_DEFAULTS, [dict(SeqKey=1, UserId=1), dict(SeqKey=1, UserId=2), dict(SeqKey=1, UserId=2), dict(SeqKey=2), dict(), dict()])
+    folder = write(spark, os.path.join(scratch, "in"), src_assignment=a)
+    counts, frames = land_sources(spark, folder, os.path.join(scratch, "landed"), os.path.join(scratch, "aside"))
+    assert sorted((r.SeqKey, r.UserId or 0) for r in frames["src_assignment"].collect()) == [(1, 1), (1, 2), (2, 0)]
+    assert [tuple(r)[1:] for r in counts.where("table_name = 'src_assignment'").collect()] == [(6, 3, 3)]
+    aside = spark.read.parquet(os.path.join(scratch, "aside", "src_assignment")).collect()
+    assert {(r.SeqKey, r.UserId, r.copies) for r in aside} == {(1, 2, 1), (None, None, 2)}
+
+
 def test_landed_copy_and_counts_hold_when_the_source_changes(spark, scratch):
     one = rows(ASSIGNMENT_DEFAULTS, [dict(SeqKey=1, UserId=1, UnitId=1)])
     folder = write(spark, os.path.join(scratch, "in"), src_assignment=one)

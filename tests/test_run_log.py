@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from mirrorline import jobs
 from mirrorline.operators.merge import assign_ids
 from mirrorline.plans.run import run_sync
-from mirrorline.plans.sync import EmptySnapshotError
+from mirrorline.plans.sync import EmptySnapshotError, SyncPlan
 from mirrorline.sources import claims, sinks
-from mirrorline.sources.tables import table_path
+from mirrorline.sources.tables import Tables, table_path
+from mirrorline.spec import TARGETS
 from mirrorline.streaming import continuous, user_dedup
 from tests.tables import ASSIGNMENT_DEFAULTS, CONTROLLER_DEFAULTS, USER_DEFAULTS, rows, write
 
@@ -84,6 +85,18 @@ def test_a_run_that_stopped_halfway_is_followed_by_another(spark, scratch):
     assert done.ok and done.run_id == 2
 
 
+def test_a_finished_run_keeps_one_copy_and_the_counts_of_its_writes(spark, scratch):
+    folder, root = os.path.join(scratch, "in"), os.path.join(scratch, "root")
+    small_extract(spark, folder, src_user=rows(USER_DEFAULTS, [dict(UserId=1, Email="a@e.com"), dict(UserId=2, Email="gone@e.com")]))
+    first = run_sync(spark, folder, root, folder, NOW)
+    small_extract(spark, folder)
+    done = run_sync(spark, folder, root, folder, NOW)
+    assert sorted(os.listdir(done.output)) == sorted([*[f"{name}.parquet" for name in TARGETS], "next_ids", "set_aside", "summary"])
+    planned = SyncPlan(Tables(spark, folder, first.output), NOW).summary()
+    assert sorted(done.summary.collect()) == sorted(planned.collect())
+    assert {r.table_name: tuple(r)[1:] for r in planned.collect()}["tgt_user"] == (0, 1, 1, 1)
+
+
 def test_a_claim_is_renewed_while_its_run_lasts(spark, scratch):
     _, path = claims.claim(spark, scratch, 1, False, 60)
     os.utime(path, (0, 0))
