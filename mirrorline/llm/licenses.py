@@ -6,7 +6,8 @@ A template is a license notice with two kinds of markup:
 * ``<<any: n>>`` stands for up to ``n`` words of any kind (names, years).
 
 Everything else is mandatory wording and must agree word for word; case and
-punctuation don't count.  Each template becomes an automaton over words, which is
+punctuation don't count.  A license's text with one mandatory word changed, added or left
+out is thus refused, as it may state other terms.  Each template becomes an automaton over words, which is
 run from every place of the text where the template can begin.
 
 Fixed phrases are found as well, at all their places.  Null and empty texts have
@@ -32,21 +33,72 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Label and template; the longest notices first.
+#: The usual disclaimer of the BSD licenses; the holder's name may stand in place of "copyright holder".
+BSD_DISCLAIMER = """
+    This software is provided by <<any: 12>> "as is" and any express or implied warranties, including, but not limited to, the
+    implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall <<any: 12>> be
+    liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to,
+    procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on
+    any theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any
+    way out of the use of this software, even if advised of the possibility of such damage."""
+
+BSD_CONDITIONS = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: <<optional: 1>> Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. <<optional: 2>> Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+
+ISC_DISCLAIMER = """
+    The software is provided "as is" and <<any: 12>> disclaims all warranties with regard to this software including all implied
+    warranties of merchantability and fitness. In no event shall <<any: 12>> be liable for any special, direct, indirect, or
+    consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an action of
+    contract, negligence or other tortious action, arising out of or in connection with the use or performance of this
+    software."""
+
+#: Label and whole license text.
+LICENSES = (
+    ("mit", """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+    modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
+    <<optional: (including the next paragraph)>> shall be included in all copies or substantial portions of the Software.
+    The software is provided "as is", without warranty of any kind, express or implied, including but not limited to the
+    warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall <<any: 12>> be liable
+    for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+    connection with the software or the use or other dealings in the software."""),
+    ("bsd-2", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("bsd-3", BSD_CONDITIONS + """ <<optional: 3>> Neither the name of <<any: 12>> nor the names of <<optional: its>>
+    <<optional: other>> contributors may be used to endorse or promote products derived from this software without specific
+    prior written permission.""" + BSD_DISCLAIMER),
+    ("isc", """
+    Permission to use, copy, modify, and <<optional: or>> distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies.""" + ISC_DISCLAIMER),
+    ("0bsd", """
+    Permission to use, copy, modify, and <<optional: or>> distribute this software for any purpose with or without fee is hereby
+    granted.""" + ISC_DISCLAIMER),
+)
+
+#: Label, name and version of the licenses that a program's files state by a common notice.
+GNU = (
+    ("gpl-2", "gnu general public license", "2"),
+    ("gpl-3", "gnu general public license", "3"),
+    ("lgpl-2.1", "gnu lesser general public license", "2.1"),
+    ("lgpl-3", "gnu lesser general public license", "3"),
+    ("agpl-3", "gnu affero general public license", "3"),
+)
+
+GNU_NOTICES = tuple((label, f"{start} the {name} <<optional: as published by the free software foundation>> <<optional: either>>"
+                            f" version {version} <<optional: of the license>> <<optional: or at your option any later version>>")
+                    for label, name, version in GNU
+                    for start in ("licensed under <<optional: the terms of>>", "redistribute it and or modify it under the terms of"))
+
+#: Label and template.  A license's own text counts only as a whole; the notices state a license by name.
 TEMPLATES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of <<any: 8>> to deal in"
-            " <<any: 4>> without restriction <<optional: including without limitation the rights to use copy modify"
-            " merge publish distribute sublicense and or sell copies>>"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided"
-            " that the following conditions are met"),
-    ("isc", "permission to use copy modify and <<optional: or>> distribute this software for any purpose with or without fee is"
-            " hereby granted"),
-    ("gpl-3", "licensed under <<optional: the terms of>> the gnu general public license <<optional: as published by"
-              " the free software foundation>> <<optional: either>> version 3 <<optional: of the license>>"
-              " <<optional: or any later version>>"),
-    ("gpl-3", "redistribute it and or modify it under the terms of the gnu general public license <<optional: as published by"
-              " the free software foundation>> <<optional: either>> version 3 <<optional: of the license>>"
-              " <<optional: or at your option any later version>>"),
+    *LICENSES,
+    *GNU_NOTICES,
+    ("mpl-2", "subject to the terms of the mozilla public license v 2.0"),
     ("apache-2", "licensed under the apache license version 2 0 <<optional: the license>>"),
     ("mit", "released under the <<optional: terms of the>> mit license"),
     ("cc-by-nc-4", "licensed under <<optional: a>> cc by nc 4 0 <<optional: international>> <<optional: license>>"),
@@ -57,7 +109,7 @@ TEMPLATES = (
 )
 
 ANY = None
-_MARKUP = re.compile(r"<<optional:(.*?)>>|<<any: *(\d+)>>|([^<]+)")
+_MARKUP = re.compile(r"<<optional:(.*?)>>|<<any: *(\d+)>>|([^<]+)", re.DOTALL)
 
 
 class Automaton:

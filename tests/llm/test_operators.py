@@ -121,11 +121,14 @@ def test_license_scan_counts_places(spark, odd):
               " the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("all-rights-reserved", "Copyright (c) 1982, 1986, 1990 The Regents of the University of California. All rights reserved."),
     ("all-rights-reserved", "Copyright (c) 1980, 1983, 1986, 1988, 1990, 1991, 1993, 1994, 1995 The Regents of the University of California. All rights reserved."),
-    ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"),
     ("cc-by-nc-4", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
-            ' (the "Software"), to deal in the Software without restriction, including without limitation the rights to use'),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("gpl-2", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software"
+              " Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("lgpl-2.1", "modify it; redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free"
+                 " Software Foundation; either version 2.1 of the License"),
+    ("agpl-3", "redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software"
+               " Foundation, either version 3 of the License"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"),
     ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
 ])
 def test_published_notices_get_their_label(label, notice):
@@ -133,6 +136,21 @@ def test_published_notices_get_their_label(label, notice):
     assert row[5:] == (label, 1.0)
 
 
+def filled(template: str, holder: str) -> str:
+    """A license text with the holder's name in its replaceable places and without its optional words."""
+    return re.sub(r"<<any: \d+>>", holder, re.sub(r"<<optional:[^>]*>>", "", template))
+
+
+@pytest.mark.parametrize("label, template", licenses.LICENSES)
+def test_a_license_text_counts_only_as_a_whole(label, template):
+    holder = "the made-up authors and contributors"
+    text, words = filled(template, holder), filled(template, "@").split()
+    spoilt = [" ".join([*words[:i], "changed", *words[i + 1:]]).replace("@", holder) for i, word in enumerate(words) if word != "@"]
+    commented = "\n".join(" * " + line.upper() for line in text.splitlines())
+    labels = [row[5] for row in licenses.scan(licenses.pa.array(["Some words. " + text + " More.", commented, text[:-12], *spoilt]))]
+    assert labels[:2] == [label, label] and not any(labels[2:])
+
+
 # Classifiers
 
 def labelled(n: int, seed: int, mark: list[str]) -> list[tuple[str, int]]:
