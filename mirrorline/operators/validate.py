@@ -64,40 +64,54 @@ def key_text(df: DataFrame, columns: Sequence[str]):
 def repeated_keys(tables: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
     """``(table_name, key_name, value, rows)`` per key value held by two or more rows.
 
-    ``tables`` lists ``(frame, table_name, key_columns)``; all keys are checked
-    in a single aggregation.  NULLs never clash; comparison is exact.
+    ``tables`` lists ``(frame, table_name, key_columns)``.  Each key is grouped by its own
+    columns in their own types, so that a separator inside a value can never make two
+    composite keys look equal.  NULLs never clash; comparison is exact.
     """
     parts = []
     for df, table, cols in tables:
-        # Group on the parts themselves, so that a separator inside a value can
-        # never make two different composite keys look equal.
-        parts.append(df.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_name"),
-                               F.array(*[F.col(c).cast("string") for c in cols]).alias("_k"),
-                               key_text(df, cols).alias("value")))
-    union = _union_all(parts).where(F.col("value").isNotNull())
-    counted = union.groupBy("table_name", "key_name", "_k").agg(
-        F.first("value").alias("value"), F.count(F.lit(1)).alias("rows"))
-    return counted.where(F.col("rows") > 1).drop("_k")
+        counted = _complete(df.select(*cols), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counted.where(F.col("rows") > 1).select(
+            F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_name"),
+            key_text(df, cols).alias("value"), "rows"))
+    return _union_all(parts)
 
 
-def dangling_references(refs: Sequence[tuple[DataFrame, str, str, DataFrame, str, str]]) -> DataFrame:
-    """``(constraint_name, value)`` per child row whose non-NULL reference has no parent.
+def count_repeats(keys: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
+    """``(constraint_name, violations)`` per key: the rows beyond the first of each repeated value.
+
+    ``keys`` lists ``(frame, constraint_name, key_columns)``.  Each key is summed up on its own
+    before the union, which lets its groups spread over all tasks instead of a share of them.
+    """
+    return _union_all([
+        repeated_keys([(df, cname, cols)]).agg(F.sum(F.col("rows") - 1).alias("violations"))
+        .select(F.lit(cname).alias("constraint_name"), "violations") for df, cname, cols in keys])
+
+
+def count_dangling(refs: Sequence[tuple[DataFrame, str, str, DataFrame, str, str]]) -> DataFrame:
+    """``(constraint_name, violations)`` per reference: the child rows whose non-NULL value has no parent.
 
     ``refs`` lists ``(child, constraint_name, fk, parent, parent_name, pk)``.
-    Children and parents are each unioned and checked with one anti join on
-    ``(parent_name, value)``.
+    The keys of a parent and all references to it are counted by value in one
+    aggregation.  It combines rows before the shuffle, so a parent with a large share
+    of the child rows costs no more than any other.
     """
-    children, parents = [], []
-    seen = set()
-    for child, cname, fk, parent, pname, pk in refs:
-        children.append(child.select(F.lit(cname).alias("constraint_name"), F.lit(pname).alias("_parent"),
-                                     F.col(fk).cast("bigint").alias("value")))
-        if pname not in seen:
-            seen.add(pname)
-            parents.append(parent.select(F.lit(pname).alias("_parent"), F.col(pk).cast("bigint").alias("value")))
-    kids = _union_all(children).where(F.col("value").isNotNull())
-    keys = _union_all(parents).where(F.col("value").isNotNull()).distinct()
-    return kids.join(keys, ["_parent", "value"], "left_anti").select("constraint_name", "value")
+    parents: dict[str, list] = {}
+    for ref in refs:
+        parents.setdefault(ref[4], []).append(ref)
+    parts = []
+    for children in parents.values():
+        _, _, _, parent, _, pk = children[0]
+        values = [parent.select(F.col(pk).cast("bigint").alias("value"), F.lit(-1).alias("_ref"))]
+        values += [child.select(F.col(fk).cast("bigint").alias("value"), F.lit(i).alias("_ref"))
+                   for i, (child, _, fk, *_) in enumerate(children)]
+        counted = _complete(_union_all(values), ["value"]).groupBy("value").agg(
+            F.min("_ref").alias("_first"), *[F.count_if(F.col("_ref") == i).alias(f"_{i}") for i in range(len(children))])
+        missing = counted.where(F.col("_first") >= 0).agg(*[F.sum(f"_{i}").alias(f"_{i}") for i in range(len(children))])
+        parts.append(missing.select(F.inline(F.array(*[
+            F.struct(F.lit(cname).alias("constraint_name"), F.col(f"_{i}").alias("violations"))
+            for i, (_, cname, *_) in enumerate(children)]))))
+    return _union_all(parts)
 
 
 def count_by_constraint(spark: SparkSession, violations: DataFrame, names: Sequence[str],
@@ -133,8 +147,8 @@ def state_violations(spark: SparkSession, states: Mapping[str, DataFrame], specs
             names += [f"{name}.{c} not null" for c in nn]
             names += [f"{name}.{c} length" for c in spec.lengths if c in df.columns]
         for cols in spec.keys():
-            key_inputs.append((df, name, cols))
             names.append(f"{name}.{','.join(cols)} unique")
+            key_inputs.append((df, names[-1], cols))
         if check_references:
             for ref in spec.references:
                 if ref.enforced and ref.parent in states:
@@ -148,13 +162,9 @@ def state_violations(spark: SparkSession, states: Mapping[str, DataFrame], specs
         frames.append(agg.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("constraint_name"), F.col(f"`{c}`").cast("bigint").alias("violations"))
             for c in cols])).alias("_v")).select("_v.*"))
-    dup = repeated_keys(key_inputs)
-    frames.append(dup.groupBy("table_name", "key_name").agg(F.sum(F.col("rows") - 1).alias("violations"))
-                  .select(F.concat(F.col("table_name"), F.lit("."), F.col("key_name"), F.lit(" unique"))
-                          .alias("constraint_name"), F.col("violations").cast("bigint")))
+    frames.append(count_repeats(key_inputs))
     if refs:
-        dangling = dangling_references(refs)
-        frames.append(dangling.groupBy("constraint_name").agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
+        frames.append(count_dangling(refs))
     found = _union_all(frames).groupBy("constraint_name").agg(F.sum("violations").alias("violations"))
     all_names = spark.createDataFrame([(n,) for n in names], "constraint_name string")
     return (all_names.join(found, "constraint_name", "left")
@@ -173,6 +183,13 @@ def raise_if_violated(counts: DataFrame, what: str) -> None:
         raise ValidationError(f"{what} breaks constraints ({summary})", bad)
 
 
+def _complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows without a NULL in ``columns``."""
+    for c in columns:
+        df = df.where(F.col(c).isNotNull())
+    return df
+
+
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

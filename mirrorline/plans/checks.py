@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mirrorline.operators import integrity
 from mirrorline.operators.dedup import distinct_rows
 from mirrorline.operators.validate import (
-    dangling_references, length_rows, not_null_rows, repeated_keys,
+    count_dangling, count_repeats, length_rows, not_null_rows, repeated_keys,
 )
 from mirrorline.spec import TARGETS
 
@@ -33,18 +33,14 @@ REFERENCE_CONSTRAINTS = (
 def constraint_audit(spark: SparkSession, tables) -> DataFrame:
     """``(constraint_name, violations)`` for every key and reference of the target.
 
-    All key constraints are checked in one aggregation and all references in
-    one anti join; clean constraints report 0.
+    Each key is checked in one aggregation, and so are all references to the
+    same parent; clean constraints report 0.
     """
-    dup = repeated_keys([(tables[t], t, cols) for t, cols in KEY_CONSTRAINTS])
-    key_counts = dup.select(F.concat(F.col("table_name"), F.lit("."), F.col("key_name")).alias("constraint_name"),
-                            (F.col("rows") - 1).alias("extra"))
+    keys = [(tables[t], f"{t}.{','.join(cols)}", cols) for t, cols in KEY_CONSTRAINTS]
     refs = [(tables[child], f"{child}.{fk}", fk, tables[parent], parent, pk)
             for child, fk, parent, pk in REFERENCE_CONSTRAINTS]
-    dangling = dangling_references(refs).select("constraint_name", F.lit(1).cast("bigint").alias("extra"))
-    found = key_counts.unionByName(dangling).groupBy("constraint_name").agg(F.sum("extra").alias("violations"))
-    names = [f"{t}.{','.join(cols)}" for t, cols in KEY_CONSTRAINTS] + \
-            [f"{child}.{fk}" for child, fk, _, _ in REFERENCE_CONSTRAINTS]
+    found = count_repeats(keys).unionByName(count_dangling(refs))
+    names = [cname for _, cname, *_ in keys + refs]
     all_names = spark.createDataFrame([(n,) for n in names], "constraint_name string")
     return all_names.join(found, "constraint_name", "left").select(
         "constraint_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
