@@ -26,7 +26,9 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 
 from mirrorline.operators.deletions import delete_rows
 from mirrorline.operators.validate import ValidationError, raise_if_violated, state_violations
-from mirrorline.sources.sinks import write_run
+from mirrorline.session import for_each_table
+from mirrorline.sources.sinks import remove_written, write_run
+from mirrorline.sources.tables import table_path
 from mirrorline.spec import TARGETS
 
 ORDER = ("tgt_user", "tgt_controller", "tgt_assignment")
@@ -114,18 +116,33 @@ def apply_delivery(spark: SparkSession, changes: DataFrame, states: Mapping[str,
 
     Rows to insert or update are checked before anything is deleted.  Deletes then take their
     children along.  Keys and references are judged on the result, since an address may pass
-    from a deleted user to a new one.
+    from a deleted user to a new one.  Both are computed once, into a folder beside ``out`` that
+    is removed at the end, so that a check reads only the columns it needs.
     """
-    states = dict(states)
     broken = {r[0]: r[1] for r in changes.where(F.col("position").isNull() | F.col("key_value").isNull())
               .groupBy(F.coalesce("table_name", F.lit("no table"))).count().collect()}
     if broken:
         raise ValidationError(f"changes without a known table or key: {broken}", broken)
-    upserts = {}
+    staged = f"{out}-{uuid.uuid4().hex}"
+    try:
+        write_run(_changed(spark, changes, states, staged, now), out)
+    finally:
+        remove_written(spark, [staged])
+
+
+def _changed(spark: SparkSession, changes: DataFrame, states: Mapping[str, DataFrame], staged: str, now: Column) -> dict[str, DataFrame]:
+    """The checked tables after the changes, as stored under ``staged``."""
+    def stored(tables: Mapping[str, DataFrame], step: str) -> dict[str, DataFrame]:
+        folder = os.path.join(staged, step)
+        for_each_table(spark, tables, lambda name: write_run({name: tables[name]}, folder))
+        return {name: spark.read.parquet(table_path(folder, name)) for name in tables}
+
+    states, upserts = dict(states), {}
     for name in ORDER:
         rows = changes.where((F.col("table_name") == name) & (F.col("action") != "delete"))
         spec = TARGETS[name]
         upserts[name] = rows.select(F.from_json("row_values", spec.schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
+    upserts = stored(upserts, "upserts")
     raise_if_violated(state_violations(spark, upserts, TARGETS, check_references=False), "rows to insert or update")
     for name, rows in upserts.items():
         (key,), columns = TARGETS[name].key, TARGETS[name].columns
@@ -133,6 +150,6 @@ def apply_delivery(spark: SparkSession, changes: DataFrame, states: Mapping[str,
         states[name] = kept.select(*columns).unionByName(rows)
     keys = {name: changes.where((F.col("table_name") == name) & (F.col("action") == "delete"))
             .select(F.col("key_value").alias(TARGETS[name].key[0])) for name in ORDER}
-    after = delete_rows(states, TARGETS, keys, now)
+    after = stored(delete_rows(states, TARGETS, keys, now), "after")
     raise_if_violated(state_violations(spark, after, TARGETS), "state after the changes")
-    write_run(after, out)
+    return after

@@ -64,6 +64,25 @@ def test_changes_are_applied_in_order_or_not_at_all(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "bad"))
 
 
+def test_the_changed_tables_are_computed_once_for_all_checks(spark, scratch):
+    folder = write(spark, os.path.join(scratch, "now"), tgt_user=[user(1, "a@e.com")],
+                   tgt_identity=[(f"i{k}", 1, "google", f"g{k}", None, True, T0, T0) for k in range(5)])
+    states = {name: Tables(spark, folder)[name] for name in TARGETS}
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    states["tgt_identity"] = states["tgt_identity"].withColumn("ProviderUserId", counted("ProviderUserId"))
+    rows = delivery.delivered(spark, scratch, delivery.deliver(changes(spark, [user(2, "b@e.com")], []), scratch))
+    delivery.apply_delivery(spark, rows, states, os.path.join(scratch, "applied", "tables"), F.lit(NOW).cast("timestamp"))
+    assert spark.read.parquet(table_path(os.path.join(scratch, "applied", "tables"), "tgt_identity")).count() == 5
+    assert computed.value == 5
+    assert os.listdir(os.path.join(scratch, "applied")) == ["tables"]
+
+
 def chain(spark):
     """Four made-up tables: a region has shops, a shop has tills, a till has a repairer who may change."""
     ids = lambda *names: T.StructType([T.StructField(n, T.LongType()) for n in names])
